@@ -36,15 +36,18 @@ class SigmaDetector:
     breaks ties of equal times in the sample order; ``ts_col`` and
     ``value_col`` name the event time and the reading.  ``params`` overrides
     the settings with per-row columns (see ``Params.from_columns``).
+    ``extra_keys`` split the runs further without entering the hash (for
+    example a backtest plan id, so each plan replays its series' own draws).
     """
 
     def __init__(self, config: DetectorConfig | None = None, keys=("series_id",),
                  id_col: str = "reading_id", ts_col: str = "ts", value_col: str = "value",
-                 params: Params | None = None):
+                 params: Params | None = None, extra_keys=()):
         self.config = config or DetectorConfig()
         self.p = params or Params.of(self.config)
         self.keys = list(keys)
-        self.group = self.keys + list(self.p.carry)
+        self.extra = list(extra_keys)
+        self.group = self.keys + self.extra + [c for c in self.p.carry if c not in self.keys]
         self.id_col, self.ts_col, self.value_col = id_col, ts_col, value_col
 
     # -- inputs ---------------------------------------------------------
@@ -146,14 +149,9 @@ class SigmaDetector:
                 .withColumn("is_alert", detect.is_alert(F.col("sigma_score"), self.p.threshold)))
 
     def run(self, metric: DataFrame) -> DataFrame:
-        """Scored windows: the keys, then ``SCORED_COLUMNS``."""
+        """Scored windows: the keys and extra keys, then ``SCORED_COLUMNS``."""
         scored = self.score(self.rounded(self.stats(self.prepare(metric))))
-        return scored.select(*self.group, *SCORED_COLUMNS)
-
-    def run_rows(self, rows: DataFrame) -> DataFrame:
-        """As ``run`` for rows already prepared with ``prepare``."""
-        scored = self.score(self.rounded(self.stats(rows)))
-        return scored.select(*self.group, *SCORED_COLUMNS)
+        return scored.select(*self.keys, *self.extra, *SCORED_COLUMNS)
 
 
 def alerts(scored: DataFrame) -> DataFrame:
