@@ -71,9 +71,43 @@ def pooled_baseline(history: DataFrame, group: list[str]) -> DataFrame:
                          F.col("_p.mean").alias("global_mean"), F.col("_p.m2").alias("global_m2"))
 
 
-def finish_stats(local: DataFrame, baseline: DataFrame, group: list[str]) -> DataFrame:
-    """Unrounded statistics of every non-empty window."""
-    joined = local.join(baseline, [*group, E], "left")
+def window_and_baseline(local: DataFrame, group: list[str], p: Params) -> DataFrame:
+    """Each window's own moments and its pooled baseline in one aggregation.
+
+    Every window row is sent to itself (step 0) and, when its sample is not
+    empty, to each later window end it can serve (steps 1..); one grouping by
+    the target end then yields the window's own counts and the list of the
+    samples its history retains.  Targets with no step-0 row are not windows
+    (empty windows emit nothing) and are dropped.  Compared with pooling
+    separately and joining back, the window table is read once and shuffled
+    once.
+    """
+    steps = F.sequence(F.lit(0), F.when(F.col("local_n") > 0, p.history_windows.cast("int"))
+                       .otherwise(F.lit(0)))
+    spread = local.withColumn("_i", F.explode(steps))
+    own = F.col("_i") == 0
+    entry = F.when(~own, F.struct(F.col(E).alias("end"), F.col("local_n").alias("n"),
+                                  F.col("local_mean").alias("mean"), F.col("local_m2").alias("m2")))
+    grouped = (spread.withColumn(E, F.col(E) + F.col("_i") * p.slide)
+               .groupBy(*group, E).agg(
+                   F.max(own.cast("int")).alias("_own"),
+                   F.max(F.when(own, F.col("n_events"))).alias("n_events"),
+                   F.max(F.when(own, F.col("local_n"))).alias("local_n"),
+                   F.max(F.when(own, F.col("local_mean"))).alias("local_mean"),
+                   F.max(F.when(own, F.col("local_m2"))).alias("local_m2"),
+                   F.array_sort(F.collect_list(entry)).alias("_h"))
+               .where(F.col("_own") == 1))
+    zero = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("mean"),
+                    F.lit(0.0).alias("m2"))
+    pooled = grouped.withColumn("_p", F.aggregate("_h", zero, _merge))
+    return pooled.select(*group, E, "n_events", "local_n", "local_mean", "local_m2",
+                         F.col("_p.n").alias("global_n"), F.col("_p.mean").alias("global_mean"),
+                         F.col("_p.m2").alias("global_m2"))
+
+
+def finish_stats(joined: DataFrame, group: list[str]) -> DataFrame:
+    """Unrounded statistics of every non-empty window from its own and its
+    baseline moments."""
     gn = F.coalesce(F.col("global_n"), F.lit(0).cast("bigint"))
     ln = F.coalesce(F.col("local_n"), F.lit(0).cast("bigint"))
     return joined.select(

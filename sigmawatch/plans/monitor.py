@@ -129,8 +129,8 @@ class SigmaDetector:
 
     def stats(self, rows: DataFrame) -> DataFrame:
         """Unrounded counts, means and deviations of every non-empty window."""
-        local = self.local(rows)
-        return stats.finish_stats(local, self.baseline(local), self.group)
+        combined = stats.window_and_baseline(self.local(rows), self.group, self.p)
+        return stats.finish_stats(combined, self.group)
 
     # -- rounding and scoring ------------------------------------------------
     def rounded(self, unrounded: DataFrame) -> DataFrame:
@@ -150,9 +150,18 @@ class SigmaDetector:
 
     def run(self, metric: DataFrame) -> DataFrame:
         """Scored windows: the keys and extra keys, then ``SCORED_COLUMNS``."""
-        scored = self.score(self.rounded(self.stats(self.prepare(metric))))
+        return self.run_prepared(self.prepare(metric))
+
+    def run_prepared(self, rows: DataFrame) -> DataFrame:
+        """As ``run`` for rows already passed through ``prepare``."""
+        scored = self.score(self.rounded(self.stats(rows)))
         return scored.select(*self.keys, *self.extra, *SCORED_COLUMNS)
 
+    @property
+    def reach(self):
+        """How far before a window's end its result can look: size + ttl (microseconds)."""
+        return self.p.size + self.p.ttl
+
 
 def alerts(scored: DataFrame) -> DataFrame:
     """Alerting windows with the fixed message; the keys come first."""
