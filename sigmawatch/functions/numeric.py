@@ -6,14 +6,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Places kept before the final rounding; this absorbs floating-point noise of
+# sums and merges, so a mean that is exactly a half in decimal (95.14825)
+# rounds away from zero however its double was computed.
+PRE_ROUND_DIGITS = 9
+
+
 def round_half_up(col: Column, digits: int = 4) -> Column:
     """Round to ``digits`` places with halves away from zero.
 
     Spark rounds a double through its shortest decimal text, so 1.00005
-    becomes 1.0001, as decimal rounding of the printed value would.  NULL
-    stays NULL.
+    becomes 1.0001, as decimal rounding of the printed value would.  The
+    value is first rounded to ``PRE_ROUND_DIGITS`` places, so results differ
+    from rounding the exact double only within 5e-10 of a half.  NULL stays
+    NULL.
     """
-    return F.round(col, digits)
+    return F.round(F.round(col, PRE_ROUND_DIGITS), digits)
 
 
 def sample_sd(n: Column, m2: Column) -> Column:

@@ -65,14 +65,14 @@ def series_settings(catalog: DataFrame, profiles: DataFrame, kind: str = "gauge"
     parameter columns in microseconds (see ``Params.from_columns``)."""
     prof = valid_profiles(profiles).select(
         "profile_id",
-        (F.col("size_s") * 1_000_000).cast("bigint").alias("_size"),
-        (F.col("slide_s") * 1_000_000).cast("bigint").alias("_slide"),
-        (F.col("ttl_s") * 1_000_000).cast("bigint").alias("_ttl"),
-        F.col("sample_ratio").cast("double").alias("_ratio"),
-        F.col("hash_seed").cast("bigint").alias("_seed"),
-        F.col("threshold").cast("double").alias("_thr"),
-        F.col("sampling").alias("_mode"))
-    prof = prof.withColumn("_tick", gcd_column(F.col("_size"), F.col("_slide")))
+        (F.col("size_s") * 1_000_000).cast("bigint").alias("_p_size"),
+        (F.col("slide_s") * 1_000_000).cast("bigint").alias("_p_slide"),
+        (F.col("ttl_s") * 1_000_000).cast("bigint").alias("_p_ttl"),
+        F.col("sample_ratio").cast("double").alias("_p_ratio"),
+        F.col("hash_seed").cast("bigint").alias("_p_seed"),
+        F.col("threshold").cast("double").alias("_p_thr"),
+        F.col("sampling").alias("_p_mode"))
+    prof = prof.withColumn("_p_tick", gcd_column(F.col("_p_size"), F.col("_p_slide")))
     series = catalog.where(F.col("kind") == kind).select("series_id", "profile_id")
     return series.join(prof, "profile_id")
 
