@@ -31,6 +31,14 @@ class KeyedTable:
             self.schema = rows.schema
         rows.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={int(batch_id)}")
 
+    def merge_batches(self, rows: DataFrame) -> None:
+        """Merge rows of several batches at once; the ``batch`` column names
+        each row's batch, and only those batches' partitions are replaced."""
+        if self.schema is None:
+            self.schema = rows.drop(BATCH).schema
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH).parquet(self.path))
+
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path)
