@@ -2,9 +2,11 @@
 
 Each function takes a session and the folder holding the tables
 (``metric_readings.parquet``, ``series_catalog.parquet``, ...) and returns
-the job's result as a DataFrame.  Functions that also maintain tables
-(result tables, quarantines, text sinks) have writer counterparts in
-``sigmawatch.sinks``.
+the job's result as a DataFrame.  Jobs that maintain tables (result tables,
+alert tables, quarantines, text reports) write them through
+``sigmawatch.sinks`` into a new folder below the shared folder and return
+the written main table, so the result is computed once and later reads do
+not re-run the plan.
 
 Hour-scale settings are used for the gauge tables: 2 h windows every hour,
 6 h of history, 10% draws, three-sigma alerts, seed 42.
@@ -17,6 +19,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sigmawatch import sinks
 from sigmawatch.config import HOURLY, DetectorConfig
 from sigmawatch.operators import quality, reports
 from sigmawatch.operators.sampling import ID
@@ -24,7 +27,7 @@ from sigmawatch.operators.shift import inject_level_shift as _inject
 from sigmawatch.operators.stats import SOURCE_END
 from sigmawatch.operators.windows import E, to_ts
 from sigmawatch.plans import backtest, estimate, incremental, profiles
-from sigmawatch.plans.monitor import SCORED_COLUMNS, SigmaDetector, alerts
+from sigmawatch.plans.monitor import SCORED_COLUMNS, SigmaDetector
 from sigmawatch.session import fresh_subdir
 from sigmawatch.sources import catalog as cat
 from sigmawatch.sources import raw_values as raw
@@ -69,10 +72,15 @@ def _scored(spark, d, config: DetectorConfig = HOURLY) -> DataFrame:
     return _detector(config).run(_clean(spark, d))
 
 
+def _out(spark, label: str) -> str:
+    return fresh_subdir(spark, label)
+
+
 # -- ingest and validation ----------------------------------------------------
 def metric_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid gauge readings, each reading_id once."""
-    return _clean(spark, data_dir)
+    """Valid gauge readings, each reading_id once; rejected readings are
+    written to the quarantine table beside the clean table."""
+    return sinks.ingest_metric(_readings(spark, data_dir), _out(spark, "metric_ingest"))
 
 
 def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,13 +89,16 @@ def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid 0/1 indicator readings, each reading_id once."""
-    return _clean_flags(spark, data_dir)
+    """Valid 0/1 indicator readings, each reading_id once; invalid flags are
+    written to the quarantine table beside the clean table."""
+    return sinks.ingest_flags(read_table(spark, data_dir, "flag_readings"), _out(spark, "flag_ingest"))
 
 
 def raw_values_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text lines parsed into readings of catalog series."""
-    return raw.parse_lines(read_table(spark, data_dir, "raw_values"), _catalog(spark, data_dir))
+    """Text lines parsed into readings of catalog series; rejected lines are
+    written to the raw_values_quarantine table beside the parsed table."""
+    return sinks.ingest_raw_lines(read_table(spark, data_dir, "raw_values"), _catalog(spark, data_dir),
+                                  _out(spark, "raw_values_parse"))
 
 
 def raw_values_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,13 +170,15 @@ def sigma_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sigma_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerting windows with their statistics and the alert message."""
-    return alerts(_scored(spark, data_dir))
+    """Alerting windows with their statistics and the alert message, written
+    to their own table."""
+    return sinks.write_alerts(_scored(spark, data_dir), _out(spark, "sigma_alerts"))
 
 
 def sigma_monitor_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored sliding windows of every gauge series."""
-    return _scored(spark, data_dir)
+    """Scored sliding windows of every gauge series, written to a result
+    table, with the alert rows written to a second table."""
+    return sinks.write_monitor(_scored(spark, data_dir), _out(spark, "sigma_monitor_series")).scored
 
 
 def exact_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,20 +215,23 @@ def sigma_monitor_single(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sigma_monitor_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every catalog gauge series with its own profile's settings."""
-    return profiles.monitor_by_profile(_clean(spark, data_dir), _catalog(spark, data_dir),
-                                       _profiles(spark, data_dir))
+    """Every catalog gauge series with its own profile's settings; scored
+    windows and alert rows are written to two tables."""
+    scored = profiles.monitor_by_profile(_clean(spark, data_dir), _catalog(spark, data_dir),
+                                         _profiles(spark, data_dir))
+    return sinks.write_monitor(scored, _out(spark, "sigma_monitor_by_profile")).scored
 
 
 # -- reports ----------------------------------------------------------------------
 def stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One labelled line of the four rounded statistics per window."""
-    return reports.stats_report(_scored(spark, data_dir))
+    """One labelled line of the four rounded statistics per window, written
+    to a text folder."""
+    return sinks.write_lines(reports.stats_report(_scored(spark, data_dir)), _out(spark, "stats_report"))
 
 
 def alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One fixed error line per alerting window."""
-    return reports.alert_report(_scored(spark, data_dir))
+    """One fixed error line per alerting window, written to a text folder."""
+    return sinks.write_lines(reports.alert_report(_scored(spark, data_dir)), _out(spark, "alert_report"))
 
 
 def alerts_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,8 +273,13 @@ def window_mean_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- partial recomputation --------------------------------------------------------
 def backfill_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Results for windows ending on 2026-02-05 (UTC), from only the readings they need."""
-    return incremental.backfill_rows(_readings(spark, data_dir), HOURLY, BACKFILL_START, BACKFILL_END)
+    """Results for windows ending on 2026-02-05 (UTC), from only the readings
+    they need, replacing that day of a result table partitioned by day."""
+    path = _out(spark, "backfill_monitor")
+    incremental.backfill_table(spark, _readings(spark, data_dir), HOURLY, BACKFILL_START, BACKFILL_END, path)
+    table = spark.read.parquet(path)
+    return table.where((F.col("window_end") >= F.lit(BACKFILL_START))
+                       & (F.col("window_end") < F.lit(BACKFILL_END))).drop("window_date")
 
 
 def incremental_monitor_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,7 +378,8 @@ def sigma_monitor_demo(spark: SparkSession, data_dir: str) -> DataFrame:
     """The original job: the shifted uniform metric under the reference profile."""
     config = _reference(spark, data_dir)
     metric = synthetic.shifted_uniform_metric(spark, DEMO_ROWS, seed=config.seed)
-    return SigmaDetector(config, keys=(), id_col="event_id").run(metric)
+    scored = SigmaDetector(config, keys=(), id_col="event_id").run(metric)
+    return sinks.write_reports(scored, _out(spark, "sigma_monitor_demo"), keys=()).scored
 
 
 def bernoulli_rate_demo(spark: SparkSession, data_dir: str) -> DataFrame:

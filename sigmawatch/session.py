@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,11 +39,17 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that materialise intermediate tables, stream checkpoints or result
     tables without an explicit path put them below this folder, which every
-    executor can reach.  It is read from the session, never invented here.
+    executor can reach.  It is read from the session; only a local-mode
+    session without the setting gets a new temporary folder, since there the
+    local disk is what every task sees.  On a cluster the setting is required.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # One JVM on one machine: its own disk is shared by every task.
+        path = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
