@@ -56,8 +56,42 @@ def row_key(row, digits: int = 9):
     return tuple(_norm(v, digits) for v in row)
 
 
+def _close(x, y, rel: float) -> bool:
+    if x[0] != y[0]:
+        return False
+    if x[0] != "num":
+        return x == y
+    return abs(x[1] - y[1]) <= rel * max(abs(x[1]), abs(y[1]), 1e-300)
+
+
+def _coarse(key) -> tuple:
+    """The non-numeric fields of a normalised row, used to pair near-equal rows."""
+    return tuple(v for v in key if v[0] != "num")
+
+
 def diff(spark_rows, duck_rows, digits: int = 9):
-    """Rows only in the Spark result and rows only in the DuckDB result."""
+    """Rows only in the Spark result and rows only in the DuckDB result.
+
+    Rows are first matched exactly after rounding numbers to ``digits``
+    significant digits. Rounding can still split two values that differ only by
+    summation order (a value close to a rounding tie), so the leftover rows are
+    then paired when their other fields agree and every number is within a
+    relative ``10 ** -(digits - 1)`` of its partner.
+    """
     a = Counter(row_key(r, digits) for r in spark_rows)
     b = Counter(row_key(r, digits) for r in duck_rows)
-    return list((a - b).elements()), list((b - a).elements())
+    only_a, only_b = list((a - b).elements()), list((b - a).elements())
+    rel = 10.0 ** -(digits - 1)
+    buckets: dict[tuple, list] = {}
+    for key in only_b:
+        buckets.setdefault(_coarse(key), []).append(key)
+    unmatched_a = []
+    for key in only_a:
+        partners = buckets.get(_coarse(key), [])
+        for i, other in enumerate(partners):
+            if len(other) == len(key) and all(_close(x, y, rel) for x, y in zip(key, other)):
+                partners.pop(i)
+                break
+        else:
+            unmatched_a.append(key)
+    return unmatched_a, [k for ks in buckets.values() for k in ks]
