@@ -7,6 +7,9 @@ from dataclasses import dataclass, replace
 
 SAMPLING_MODES = ("draws", "bernoulli", "all")
 
+# Default number of ranking slices per pane (see DetectorConfig.rank_tick_s).
+TICKS_PER_PANE = 64
+
 # The message attached to every alert, as the original job prints it.
 ALERT_MESSAGE = "Error - unexpected fluctuations."
 
@@ -27,9 +30,12 @@ class DetectorConfig:
     probability ratio) or ``all`` (no sampling).
     seed: seed of the reproducible hash; digits: rounding of the statistics.
     rank_tick_s: length of the time slices in which rows are ranked before
-    their window positions are derived; ``None`` uses the pane (the greatest
-    common divisor of size and slide).  A finer tick splits very dense
-    windows over more tasks at the cost of a larger offset table.
+    their window positions are derived; it must divide the pane (the greatest
+    common divisor of size and slide).  One slice of one series is ranked by
+    one task, so the slice bounds the work of a task on a hot series.
+    ``None`` cuts the pane into the largest number of equal slices up to
+    ``TICKS_PER_PANE`` (64 for an hour pane: 56.25 s slices); a coarser tick
+    gives a smaller offset table, a finer one spreads dense series further.
     """
 
     size_s: float = 10.0
@@ -62,7 +68,7 @@ class DetectorConfig:
     @property
     def tick_us(self) -> int:
         if self.rank_tick_s is None:
-            return self.pane_us
+            return self.pane_us // pane_slices(self.pane_us)
         tick = int(round(self.rank_tick_s * 1_000_000))
         if tick <= 0 or self.pane_us % tick:
             raise ValueError("rank_tick_s must divide the pane (gcd of size and slide)")
@@ -84,6 +90,12 @@ class DetectorConfig:
         return replace(self, **changes)
 
 
+def pane_slices(pane_us: int, most: int = TICKS_PER_PANE) -> int:
+    """The largest number of equal whole-microsecond slices, up to ``most``,
+    that a pane of ``pane_us`` microseconds can be cut into."""
+    return max(d for d in range(1, most + 1) if pane_us % d == 0)
+
+
 def validation_reason(size_s, slide_s, ttl_s, ratio, sampling) -> str | None:
     """First parameter rule that fails, or None.
 

@@ -60,6 +60,15 @@ def floor_div(a: Column, b: Column) -> Column:
     return ((a - F.pmod(a, b)) / b).cast("bigint")
 
 
+def pane_tick_column(pane: Column, most: int) -> Column:
+    """``pane`` cut into the largest number of equal slices up to ``most``
+    (the column form of ``config.pane_slices``)."""
+    slices = F.aggregate(F.sequence(F.lit(1).cast("bigint"), F.lit(most).cast("bigint")),
+                         F.lit(1).cast("bigint"),
+                         lambda acc, d: F.when(F.pmod(pane, d) == 0, d).otherwise(acc))
+    return (pane / slices).cast("bigint")
+
+
 def gcd_column(a: Column, b: Column) -> Column:
     """Greatest common divisor of two positive BIGINT columns (Euclid, bounded)."""
     start = F.struct(a.cast("bigint").alias("x"), b.cast("bigint").alias("y"))

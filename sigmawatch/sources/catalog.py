@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sigmawatch.config import SAMPLING_MODES, DetectorConfig
-from sigmawatch.operators.params import gcd_column
+from sigmawatch.config import SAMPLING_MODES, TICKS_PER_PANE, DetectorConfig
+from sigmawatch.operators.params import gcd_column, pane_tick_column
 
 PROFILE_SETTINGS = ["size_s", "slide_s", "ttl_s", "sample_ratio", "threshold", "sampling"]
 
@@ -72,7 +72,8 @@ def series_settings(catalog: DataFrame, profiles: DataFrame, kind: str = "gauge"
         F.col("hash_seed").cast("bigint").alias("_p_seed"),
         F.col("threshold").cast("double").alias("_p_thr"),
         F.col("sampling").alias("_p_mode"))
-    prof = prof.withColumn("_p_tick", gcd_column(F.col("_p_size"), F.col("_p_slide")))
+    pane = gcd_column(F.col("_p_size"), F.col("_p_slide"))
+    prof = prof.withColumn("_p_tick", pane_tick_column(pane, TICKS_PER_PANE))
     series = catalog.where(F.col("kind") == kind).select("series_id", "profile_id")
     return series.join(prof, "profile_id")
 
