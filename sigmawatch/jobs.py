@@ -223,6 +223,17 @@ def sigma_monitor_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- reports ----------------------------------------------------------------------
+def sigma_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The original job's whole pipeline on the gauge tables: the statistics
+    are computed once and written, and both text reports (a statistics line
+    per window, an error line per alert) are written from that table.
+    Returns every report line, tagged ``stats`` or ``alert``."""
+    table = sinks.write_reports(_scored(spark, data_dir), _out(spark, "sigma_monitor")).scored
+    stats = reports.stats_report(table).withColumn("report", F.lit("stats"))
+    alert = reports.alert_report(table).withColumn("report", F.lit("alert"))
+    return stats.unionByName(alert)
+
+
 def stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One labelled line of the four rounded statistics per window, written
     to a text folder."""
@@ -325,6 +336,12 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_arrivals(_clean(spark, data_dir), lateness_s=300)
 
 
+def bounded_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean readings an event-time stream with 5 minutes of allowed lateness
+    still counts (those not in late_arrivals), with the watermark each met."""
+    return quality.within_lateness(_clean(spark, data_dir), lateness_s=300)
+
+
 def stamp_arrival_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings stamped with the time the job processed them."""
     return _clean(spark, data_dir).select("reading_id", "series_id",

@@ -248,6 +248,10 @@ ALERT_REPORT_SQL = _monitor(_CLEAN_SRC, CLEAN_READINGS_CTE) + f"""
 SELECT k AS series_id, {_ts('e')} AS window_end, '(ERROR) : (Error - unexpected fluctuations.)' AS line
 FROM sc WHERE COALESCE(score > thr, false)"""
 
+SIGMA_MONITOR_SQL = f"""SELECT series_id, window_end, line, 'stats' AS report FROM ({STATS_REPORT_SQL})
+UNION ALL
+SELECT series_id, window_end, line, 'alert' AS report FROM ({ALERT_REPORT_SQL})"""
+
 _SCORED_CTE = f"""scored AS (
   SELECT k AS series_id, e, {_ts('e')} AS window_end, score AS sigma_score,
          COALESCE(score > thr, false) AS is_alert FROM sc)"""
@@ -360,6 +364,13 @@ SELECT reading_id, series_id, ts, ingest_ts, {_ts('mark')} AS watermark,
        (epoch_us(ingest_ts) - epoch_us(ts)) / 1000000.0 AS delay_s
 FROM m WHERE epoch_us(ts) < mark"""
 
+BOUNDED_LATENESS_SQL = f"""WITH {CLEAN_READINGS_CTE},
+m AS (SELECT *, max(epoch_us(ts)) OVER (ORDER BY epoch_us(ingest_ts)
+                 RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 300000000 AS mark
+      FROM clean)
+SELECT reading_id, series_id, ts, value, ingest_ts, {_ts('mark')} AS watermark
+FROM m WHERE mark IS NULL OR epoch_us(ts) >= mark"""
+
 SILENT_SERIES_SQL = f"""WITH {CLEAN_READINGS_CTE}, {CLEAN_FLAGS_CTE}
 SELECT c.series_id, c.kind, c.series_name,
        CASE WHEN c.kind = 'gauge' THEN (SELECT count(*) FROM metric_readings m WHERE m.series_id = c.series_id)
@@ -480,6 +491,8 @@ def oracle_queries() -> dict[str, str]:
         "series_activity": SERIES_ACTIVITY_SQL,
         "ingest_delay_summary": INGEST_DELAY_SUMMARY_SQL,
         "late_arrivals": LATE_ARRIVALS_SQL,
+        "bounded_lateness": BOUNDED_LATENESS_SQL,
+        "sigma_monitor": SIGMA_MONITOR_SQL,
         "silent_series": SILENT_SERIES_SQL,
         "catalog_name_parts": CATALOG_NAME_PARTS_SQL,
         "series_tags": SERIES_TAGS_SQL,

@@ -17,12 +17,13 @@ CORE = ["metric_ingest", "reading_quarantine", "flag_ingest", "raw_values_parse"
         "inject_level_shift", "shift_backtest", "detection_summary", "false_alert_rate",
         "threshold_sweep", "backfill_monitor", "latest_readings_upsert", "orphan_readings",
         "duplicate_deliveries", "corrected_readings", "series_activity", "ingest_delay_summary",
-        "late_arrivals", "silent_series", "catalog_name_parts", "series_tags", "profile_validation",
+        "late_arrivals", "bounded_lateness", "sigma_monitor", "silent_series", "catalog_name_parts",
+        "series_tags", "profile_validation",
         "series_profile_assignment"]
 ODD = ["metric_ingest", "reading_quarantine", "flag_ingest", "raw_values_parse",
        "raw_values_quarantine", "sigma_monitor_series", "exact_window_stats",
        "sigma_monitor_by_profile", "shift_backtest", "corrected_readings", "duplicate_deliveries",
-       "ingest_delay_summary", "late_arrivals", "silent_series", "series_tags",
+       "ingest_delay_summary", "late_arrivals", "bounded_lateness", "silent_series", "series_tags",
        "series_profile_assignment", "latest_readings_upsert"]
 
 
