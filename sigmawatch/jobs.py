@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sigmawatch import sinks
 from sigmawatch.config import HOURLY, DetectorConfig
-from sigmawatch.operators import quality, reports
+from sigmawatch.operators import episodes, quality, reports
 from sigmawatch.operators.sampling import ID
 from sigmawatch.operators.shift import inject_level_shift as _inject
 from sigmawatch.operators.stats import SOURCE_END
@@ -245,6 +245,12 @@ def alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.write_lines(reports.alert_report(_scored(spark, data_dir)), _out(spark, "alert_report"))
 
 
+def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive alerting windows per series, one row each, with
+    the first and last window and the peak score."""
+    return episodes.alert_episodes(_scored(spark, data_dir), HOURLY.slide_us)
+
+
 def alerts_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerting windows per environment and service."""
     return backtest.alerts_by_service(_scored(spark, data_dir), _catalog(spark, data_dir))

@@ -252,6 +252,15 @@ SIGMA_MONITOR_SQL = f"""SELECT series_id, window_end, line, 'stats' AS report FR
 UNION ALL
 SELECT series_id, window_end, line, 'alert' AS report FROM ({ALERT_REPORT_SQL})"""
 
+ALERT_EPISODES_SQL = f"""WITH s AS ({SCORED_WINDOWS_SQL}),
+a AS (SELECT *, epoch_us(window_end) // 3600000000
+                - row_number() OVER (PARTITION BY series_id ORDER BY window_end) AS run
+      FROM s WHERE is_alert)
+SELECT series_id, min(window_start) AS first_window_start, min(window_end) AS first_window_end,
+       max(window_end) AS last_window_end, count(*) AS windows, max(sigma_score) AS peak_score,
+       arg_min(window_end, (-sigma_score, window_end)) AS peak_window_end
+FROM a GROUP BY series_id, run"""
+
 _SCORED_CTE = f"""scored AS (
   SELECT k AS series_id, e, {_ts('e')} AS window_end, score AS sigma_score,
          COALESCE(score > thr, false) AS is_alert FROM sc)"""
@@ -493,6 +502,7 @@ def oracle_queries() -> dict[str, str]:
         "late_arrivals": LATE_ARRIVALS_SQL,
         "bounded_lateness": BOUNDED_LATENESS_SQL,
         "sigma_monitor": SIGMA_MONITOR_SQL,
+        "alert_episodes": ALERT_EPISODES_SQL,
         "silent_series": SILENT_SERIES_SQL,
         "catalog_name_parts": CATALOG_NAME_PARTS_SQL,
         "series_tags": SERIES_TAGS_SQL,

@@ -13,7 +13,7 @@ CORE = ["metric_ingest", "reading_quarantine", "flag_ingest", "raw_values_parse"
         "sample_history", "baseline_stats", "window_stats", "sigma_score", "sigma_alerts",
         "sigma_monitor_series", "exact_window_stats", "bernoulli_sampled_monitor",
         "sampling_mode_compare", "arrival_time_monitor", "flag_rate_monitor", "sigma_monitor_single",
-        "sigma_monitor_by_profile", "stats_report", "alert_report", "alerts_by_service",
+        "sigma_monitor_by_profile", "stats_report", "alert_report", "alerts_by_service", "alert_episodes",
         "inject_level_shift", "shift_backtest", "detection_summary", "false_alert_rate",
         "threshold_sweep", "backfill_monitor", "latest_readings_upsert", "orphan_readings",
         "duplicate_deliveries", "corrected_readings", "series_activity", "ingest_delay_summary",
@@ -22,7 +22,8 @@ CORE = ["metric_ingest", "reading_quarantine", "flag_ingest", "raw_values_parse"
         "series_profile_assignment"]
 ODD = ["metric_ingest", "reading_quarantine", "flag_ingest", "raw_values_parse",
        "raw_values_quarantine", "sigma_monitor_series", "exact_window_stats",
-       "sigma_monitor_by_profile", "shift_backtest", "corrected_readings", "duplicate_deliveries",
+       "sigma_monitor_by_profile", "shift_backtest", "alert_episodes", "corrected_readings",
+       "duplicate_deliveries",
        "ingest_delay_summary", "late_arrivals", "bounded_lateness", "silent_series", "series_tags",
        "series_profile_assignment", "latest_readings_upsert"]
 
