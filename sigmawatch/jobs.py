@@ -69,7 +69,9 @@ def _detector(config: DetectorConfig = HOURLY) -> SigmaDetector:
 
 
 def _scored(spark, d, config: DetectorConfig = HOURLY) -> DataFrame:
-    return _detector(config).run(_clean(spark, d))
+    """Scored windows of the clean readings; copies are dropped by the
+    detector inside its own shuffle (see ``SigmaDetector``)."""
+    return SigmaDetector(config, drop_copies=True).run(rd.valid_metric(_readings(spark, d)))
 
 
 def _out(spark, label: str) -> str:

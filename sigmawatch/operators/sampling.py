@@ -43,9 +43,18 @@ def series_text(keys: list[str]) -> Column:
     return F.concat_ws(":", *[F.col(k).cast("string") for k in keys])
 
 
-def rank_in_ticks(rows: DataFrame, group: list[str], p: Params) -> DataFrame:
-    """Rows with their tick and 0-based rank in it, ordered by (time, id)."""
+def rank_in_ticks(rows: DataFrame, group: list[str], p: Params,
+                  drop_copies: bool = False) -> DataFrame:
+    """Rows with their tick and 0-based rank in it, ordered by (time, id).
+
+    With ``drop_copies``, rows repeating an id are dropped after the rows
+    are hash-partitioned by (series, tick): copies agree in series and time,
+    so they meet in the same partition, and the de-duplication and the
+    ranking window share that one shuffle.
+    """
     ticked = rows.withColumn(TICK, floor_div(F.col(T), p.tick))
+    if drop_copies:
+        ticked = ticked.repartition(*group, TICK).dropDuplicates([*group, TICK, ID])
     w = Window.partitionBy(*group, TICK).orderBy(T, ID)
     return ticked.withColumn(RANK_IN_TICK, F.row_number().over(w) - 1)
 

@@ -38,17 +38,21 @@ class SigmaDetector:
     the settings with per-row columns (see ``Params.from_columns``).
     ``extra_keys`` split the runs further without entering the hash (for
     example a backtest plan id, so each plan replays its series' own draws).
+    ``drop_copies`` accepts input that repeats an id (re-delivered copies,
+    which agree in every column) and keeps each id once; in ``draws`` mode
+    this happens inside the ranking shuffle instead of a shuffle of its own.
     """
 
     def __init__(self, config: DetectorConfig | None = None, keys=("series_id",),
                  id_col: str = "reading_id", ts_col: str = "ts", value_col: str = "value",
-                 params: Params | None = None, extra_keys=()):
+                 params: Params | None = None, extra_keys=(), drop_copies: bool = False):
         self.config = config or DetectorConfig()
         self.p = params or Params.of(self.config)
         self.keys = list(keys)
         self.extra = list(extra_keys)
         self.group = self.keys + self.extra + [c for c in self.p.carry if c not in self.keys]
         self.id_col, self.ts_col, self.value_col = id_col, ts_col, value_col
+        self.drop_copies = drop_copies
 
     # -- inputs ---------------------------------------------------------
     def prepare(self, metric: DataFrame) -> DataFrame:
@@ -62,8 +66,12 @@ class SigmaDetector:
         return explode_windows(rows, self.p)
 
     # -- stage 1: window samples and their moments -------------------------
+    def _unique(self, rows: DataFrame) -> DataFrame:
+        """Rows with each id once, for the modes that do not rank."""
+        return rows.dropDuplicates([*self.group, sampling.ID]) if self.drop_copies else rows
+
     def _draws_parts(self, rows: DataFrame):
-        ranked = sampling.rank_in_ticks(rows, self.group, self.p)
+        ranked = sampling.rank_in_ticks(rows, self.group, self.p, self.drop_copies)
         offsets = sampling.tick_offsets(ranked, self.group, self.p)
         windows = sampling.window_sizes(offsets, self.group)
         positions = sampling.draw_positions(windows, self.group, self.keys, self.p)
@@ -77,7 +85,7 @@ class SigmaDetector:
                 .join(moments, [*self.group, E], "left"))
 
     def _local_filtered(self, rows: DataFrame, keep) -> DataFrame:
-        assigned = self.assigned(rows)
+        assigned = self.assigned(self._unique(rows))
         sv = F.when(keep, F.col("value")) if keep is not None else F.col("value")
         assigned = assigned.withColumn("_sv", sv)
         return assigned.groupBy(*self.group, E).agg(
@@ -107,14 +115,14 @@ class SigmaDetector:
             ranked, offsets, _, positions = self._draws_parts(rows)
             return sampling.drawn_rows(ranked, offsets, positions, self.group).select(
                 *self.group, E, sampling.ID, "value")
-        assigned = self.assigned(rows)
+        assigned = self.assigned(self._unique(rows))
         if mode == "bernoulli":
             assigned = assigned.where(sampling.bernoulli_keep(self.keys, self.p))
         return assigned.select(*self.group, E, sampling.ID, "value")
 
     def counts(self, rows: DataFrame) -> DataFrame:
         """n_events and the draw quota k of every non-empty window."""
-        windows = self.assigned(rows).groupBy(*self.group, E).agg(
+        windows = self.assigned(self._unique(rows)).groupBy(*self.group, E).agg(
             F.count(F.lit(1)).alias("n_events"))
         return windows.withColumn("k", draw_quota(F.col("n_events"), self.p.ratio))
 

@@ -33,16 +33,24 @@ def metric_reject_reason(ts: Column = None, value: Column = None) -> Column:
             .when(~finite(value), F.lit("non_finite_value")))
 
 
+def valid_metric(readings: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Valid gauge readings, re-delivered copies still included.
+
+    For consumers that drop copies inside a shuffle they need anyway (the
+    detector's ranking), saving the separate de-duplication shuffle.
+    """
+    cols = METRIC_COLUMNS + list(extra or [])
+    return (readings.select(*cols)
+            .where(F.col("ts").isNotNull() & F.col("value").isNotNull() & finite(F.col("value"))))
+
+
 def clean_metric(readings: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Valid gauge readings, one row per reading_id.
 
     Validation runs before deduplication so the filter is pushed into the
     Parquet scan; copies agree in every column, so the order is immaterial.
     """
-    cols = METRIC_COLUMNS + list(extra or [])
-    return (readings.select(*cols)
-            .where(F.col("ts").isNotNull() & F.col("value").isNotNull() & finite(F.col("value")))
-            .dropDuplicates(["reading_id"]))
+    return valid_metric(readings, extra).dropDuplicates(["reading_id"])
 
 
 def metric_quarantine(readings: DataFrame) -> DataFrame:

@@ -180,3 +180,14 @@ def test_invalid_settings_are_rejected():
         DetectorConfig(ttl_s=5).validate()
     with pytest.raises(ValueError):
         DetectorConfig(ratio=1.5).validate()
+
+
+def test_copies_dropped_inside_the_detector_match_clean_input(spark):
+    rows = level_shift_rows(n=400, shift_from=200)
+    copies = rows + rows[::7] + rows[::50]
+    cfg = DetectorConfig(size_s=10, slide_s=5, ttl_s=30, ratio=0.3)
+    for mode in ["draws", "bernoulli", "all"]:
+        c = cfg.with_(sampling=mode)
+        want = SigmaDetector(c, keys=(), id_col="event_id").run(metric(spark, rows))
+        got = SigmaDetector(c, keys=(), id_col="event_id", drop_copies=True).run(metric(spark, copies))
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())), mode
