@@ -52,6 +52,12 @@ def _clean(spark, d):
     return rd.clean_metric(_readings(spark, d))
 
 
+def _valid(spark, d):
+    """Validated readings with re-delivered copies still in, for detector
+    runs that drop copies inside their own shuffle."""
+    return rd.valid_metric(_readings(spark, d))
+
+
 def _clean_flags(spark, d):
     return rd.clean_flags(read_table(spark, d, "flag_readings"))
 
@@ -71,7 +77,7 @@ def _detector(config: DetectorConfig = HOURLY) -> SigmaDetector:
 def _scored(spark, d, config: DetectorConfig = HOURLY) -> DataFrame:
     """Scored windows of the clean readings; copies are dropped by the
     detector inside its own shuffle (see ``SigmaDetector``)."""
-    return SigmaDetector(config, drop_copies=True).run(rd.valid_metric(_readings(spark, d)))
+    return SigmaDetector(config, drop_copies=True).run(_valid(spark, d))
 
 
 def _out(spark, label: str) -> str:
@@ -201,8 +207,8 @@ def sampling_mode_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_time_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor on arrival time instead of event time."""
-    det = SigmaDetector(HOURLY, ts_col="ingest_ts")
-    return det.run(_clean(spark, data_dir))
+    det = SigmaDetector(HOURLY, ts_col="ingest_ts", drop_copies=True)
+    return det.run(_valid(spark, data_dir))
 
 
 def flag_rate_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,8 +225,8 @@ def sigma_monitor_single(spark: SparkSession, data_dir: str) -> DataFrame:
 def sigma_monitor_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalog gauge series with its own profile's settings; scored
     windows and alert rows are written to two tables."""
-    scored = profiles.monitor_by_profile(_clean(spark, data_dir), _catalog(spark, data_dir),
-                                         _profiles(spark, data_dir))
+    scored = profiles.monitor_by_profile(_valid(spark, data_dir), _catalog(spark, data_dir),
+                                         _profiles(spark, data_dir), drop_copies=True)
     return sinks.write_monitor(scored, _out(spark, "sigma_monitor_by_profile")).scored
 
 
@@ -266,8 +272,8 @@ def inject_level_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shift_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and how fast the detector alerts on each planned shift."""
-    return backtest.shift_backtest(_clean(spark, data_dir), read_table(spark, data_dir, "shift_plans"),
-                                   HOURLY)
+    return backtest.shift_backtest(_valid(spark, data_dir), read_table(spark, data_dir, "shift_plans"),
+                                   HOURLY, drop_copies=True)
 
 
 def detection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
