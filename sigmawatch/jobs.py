@@ -391,7 +391,8 @@ def _reference(spark, data_dir) -> DetectorConfig:
 
 
 def uniform_metric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten million uniform integers 1..10, 100 ms apart, seeded by the reference profile."""
+    """Ten million uniform integers 1..10, 100 ms apart, seeded by the
+    detector profile named `reference`."""
     return synthetic.uniform_metric(spark, DEMO_ROWS, seed=_reference(spark, data_dir).seed)
 
 
@@ -406,7 +407,8 @@ def shifted_uniform_metric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sigma_monitor_demo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original job: the shifted uniform metric under the reference profile."""
+    """The original job: the shifted uniform metric under the detector
+    profile named `reference`."""
     config = _reference(spark, data_dir)
     metric = synthetic.shifted_uniform_metric(spark, DEMO_ROWS, seed=config.seed)
     scored = SigmaDetector(config, keys=(), id_col="event_id").run(metric)
@@ -414,7 +416,7 @@ def sigma_monitor_demo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bernoulli_rate_demo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The generated 0/1 series under the reference profile."""
+    """The generated 0/1 series under the detector profile named `reference`."""
     config = _reference(spark, data_dir)
     metric = synthetic.bernoulli_series(spark, DEMO_ROWS, seed=config.seed)
     return SigmaDetector(config, keys=(), id_col="event_id").run(metric)
