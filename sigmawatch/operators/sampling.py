@@ -9,9 +9,11 @@ and put a dense window in one task, so rows are ranked once within *ticks*
 (time slices that tile every window: the pane, gcd(size, slide), or a finer
 divisor).  A window's rank of a row is then the number of rows in the
 window's earlier ticks -- a prefix sum over a small table of tick counts --
-plus the row's rank within its tick.  The drawn positions are matched to
-ranks with an equi-join on (series, window, rank), which spreads one window
-over many tasks.
+plus the row's rank within its tick.  The drawn positions are located in
+tick space (the tick and the rank within it) and matched to the ranked rows
+with an equi-join on (series, tick, rank in tick), so every row is shuffled
+once however many windows contain it, and one window spreads over many
+tasks.
 
 Draws are generated in blocks of at most ``Params.block`` per row, so a very
 large window's draws are produced by many tasks rather than one.
@@ -88,12 +90,46 @@ def draw_positions(windows: DataFrame, group: list[str], keys: list[str], p: Par
     return draws.select(*group, E, pos.alias(RANK)).dropDuplicates([*group, E, RANK])
 
 
+def positions_in_ticks(positions: DataFrame, offsets: DataFrame, group: list[str],
+                       p: Params) -> DataFrame:
+    """Each drawn position of a window as (tick, rank within the tick).
+
+    Window rank r lies in the window's last tick whose offset is <= r.  Tick
+    starts and positions are merged in rank order, and each position takes
+    the tick of the last start before it.  The merge runs within blocks of
+    ``p.block`` ranks of one window (a tick start is repeated in every block
+    its ranks reach), so a dense window's draws spread over many tasks and
+    no task holds more than one block of positions.
+    """
+    blk = F.lit(p.block)
+    first_b = floor_div(F.col("_off"), blk)
+    last_b = floor_div(F.col("_off") + F.col("_c") - 1, blk)
+    none = F.lit(None).cast("bigint")
+    starts = (offsets.withColumn("_rb", F.explode(F.sequence(first_b, last_b)))
+              .select(*group, E, "_rb", F.greatest(F.col("_off"), F.col("_rb") * blk).alias(RANK),
+                      F.lit(0).alias("_kind"), F.col(TICK), F.col("_off")))
+    draws = positions.select(*group, E, floor_div(F.col(RANK), blk).alias("_rb"), RANK,
+                             F.lit(1).alias("_kind"), none.alias(TICK), none.alias("_off"))
+    upto = (Window.partitionBy(*group, E, "_rb").orderBy(RANK, "_kind")
+            .rowsBetween(Window.unboundedPreceding, 0))
+    located = (starts.unionByName(draws)
+               .withColumn("_in_tick", F.last(TICK, ignorenulls=True).over(upto))
+               .withColumn("_in_off", F.last("_off", ignorenulls=True).over(upto))
+               .where(F.col("_kind") == 1))
+    return located.select(*group, F.col("_in_tick").alias(TICK),
+                          (F.col(RANK) - F.col("_in_off")).alias(RANK_IN_TICK), E)
+
+
 def drawn_rows(ranked: DataFrame, offsets: DataFrame, positions: DataFrame,
-               group: list[str]) -> DataFrame:
-    """The rows of every window's sample, with the window end ``_e``."""
-    ranks = (ranked.join(offsets.select(*group, TICK, E, "_off"), [*group, TICK])
-             .withColumn(RANK, F.col("_off") + F.col(RANK_IN_TICK)))
-    return ranks.join(positions, [*group, E, RANK], "left_semi")
+               group: list[str], p: Params) -> DataFrame:
+    """The rows of every window's sample, with the window end ``_e``.
+
+    The drawn positions are first located in tick space, so the ranked rows
+    are matched once, by (series, tick, rank in tick), rather than once per
+    window containing them.  A row drawn by two windows appears once for
+    each."""
+    located = positions_in_ticks(positions, offsets, group, p)
+    return ranked.join(located, [*group, TICK, RANK_IN_TICK])
 
 
 def bernoulli_keep(keys: list[str], p: Params, id_col: str = ID) -> Column:

@@ -79,7 +79,7 @@ class SigmaDetector:
 
     def _local_draws(self, rows: DataFrame) -> DataFrame:
         ranked, offsets, windows, positions = self._draws_parts(rows)
-        sample = sampling.drawn_rows(ranked, offsets, positions, self.group)
+        sample = sampling.drawn_rows(ranked, offsets, positions, self.group, self.p)
         moments = stats.sample_moments(sample, self.group)
         return (windows.withColumnRenamed("_n", "n_events")
                 .join(moments, [*self.group, E], "left"))
@@ -113,7 +113,7 @@ class SigmaDetector:
         mode = self.p.sampling
         if mode == "draws":
             ranked, offsets, _, positions = self._draws_parts(rows)
-            return sampling.drawn_rows(ranked, offsets, positions, self.group).select(
+            return sampling.drawn_rows(ranked, offsets, positions, self.group, self.p).select(
                 *self.group, E, sampling.ID, "value")
         assigned = self.assigned(self._unique(rows))
         if mode == "bernoulli":

@@ -191,3 +191,20 @@ def test_copies_dropped_inside_the_detector_match_clean_input(spark):
         want = SigmaDetector(c, keys=(), id_col="event_id").run(metric(spark, rows))
         got = SigmaDetector(c, keys=(), id_col="event_id", drop_copies=True).run(metric(spark, copies))
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())), mode
+
+
+def test_draws_split_into_small_blocks_match_one_block(spark):
+    from dataclasses import replace
+
+    from sigmawatch.operators.params import Params
+    rows = level_shift_rows(n=600, shift_from=250)
+    cfg = DetectorConfig(size_s=10, slide_s=5, ttl_s=30, ratio=0.5, rank_tick_s=0.5)
+    want = SigmaDetector(cfg, keys=(), id_col="event_id").run(metric(spark, rows))
+    tiny = replace(Params.of(cfg), block=3)
+    got = SigmaDetector(cfg, keys=(), id_col="event_id", params=tiny).run(metric(spark, rows))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    samples = SigmaDetector(cfg, keys=(), id_col="event_id", params=tiny).sample(
+        SigmaDetector(cfg, keys=(), id_col="event_id").prepare(metric(spark, rows)))
+    # Samples larger than a block, so draws and tick starts span several blocks.
+    per_window = samples.groupBy("_e").count().collect()
+    assert per_window and min(r["count"] for r in per_window) > 3
