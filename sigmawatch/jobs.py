@@ -71,7 +71,8 @@ def _profiles(spark, d):
 
 
 def _detector(config: DetectorConfig = HOURLY) -> SigmaDetector:
-    return SigmaDetector(config)
+    """The gauge detector; it is fed ``_valid`` readings and drops copies itself."""
+    return SigmaDetector(config, drop_copies=True)
 
 
 def _scored(spark, d, config: DetectorConfig = HOURLY) -> DataFrame:
@@ -118,7 +119,7 @@ def raw_values_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean reading once per sliding window containing it."""
     det = _detector()
-    rows = det.assigned(det.prepare(_clean(spark, data_dir)))
+    rows = det.assigned(det.prepare(_valid(spark, data_dir)))
     return rows.select(F.col(ID).alias("reading_id"), "series_id",
                        to_ts(F.col(E) - det.p.size).alias("window_start"), to_ts(F.col(E)).alias("window_end"))
 
@@ -126,7 +127,7 @@ def sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per series and window, and the draws they allow."""
     det = _detector()
-    counts = det.counts(det.prepare(_clean(spark, data_dir)))
+    counts = det.counts(det.prepare(_valid(spark, data_dir)))
     return counts.select("series_id", to_ts(F.col(E) - det.p.size).alias("window_start"),
                          to_ts(F.col(E)).alias("window_end"), "n_events", "k")
 
@@ -134,14 +135,14 @@ def window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings drawn into every window's sample."""
     det = _detector()
-    sample = det.sample(det.prepare(_clean(spark, data_dir)))
+    sample = det.sample(det.prepare(_valid(spark, data_dir)))
     return sample.select("series_id", to_ts(F.col(E)).alias("window_end"),
                          F.col(ID).alias("reading_id"), "value")
 
 
 def _unrounded(spark, data_dir):
     det = _detector()
-    return det, det.stats(det.prepare(_clean(spark, data_dir)))
+    return det, det.stats(det.prepare(_valid(spark, data_dir)))
 
 
 def local_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +154,7 @@ def local_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier samples retained in every window's history."""
     det = _detector()
-    local = det.local(det.prepare(_clean(spark, data_dir)))
+    local = det.local(det.prepare(_valid(spark, data_dir)))
     h = det.history(local)
     return h.select("series_id", to_ts(F.col(E)).alias("window_end"),
                     to_ts(F.col(SOURCE_END)).alias("source_window_end"),
@@ -213,13 +214,13 @@ def arrival_time_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_rate_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor on indicator series, the flag as the value."""
-    return _detector().run(rd.flags_as_metric(_clean_flags(spark, data_dir)))
+    return SigmaDetector(HOURLY).run(rd.flags_as_metric(_clean_flags(spark, data_dir)))
 
 
 def sigma_monitor_single(spark: SparkSession, data_dir: str) -> DataFrame:
     """One unkeyed metric (series 101) with 10-minute windows every 5 minutes."""
-    clean = _clean(spark, data_dir).where(F.col("series_id") == SINGLE_SERIES)
-    return SigmaDetector(SINGLE_CONFIG, keys=()).run(clean)
+    valid = _valid(spark, data_dir).where(F.col("series_id") == SINGLE_SERIES)
+    return SigmaDetector(SINGLE_CONFIG, keys=(), drop_copies=True).run(valid)
 
 
 def sigma_monitor_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,8 +62,9 @@ class SigmaDetector:
                              F.col(self.value_col).cast("double").alias("value"))
 
     def assigned(self, rows: DataFrame) -> DataFrame:
-        """Rows once per window containing them."""
-        return explode_windows(rows, self.p)
+        """Rows once per window containing them (copies dropped first when
+        ``drop_copies`` is set)."""
+        return explode_windows(self._unique(rows), self.p)
 
     # -- stage 1: window samples and their moments -------------------------
     def _unique(self, rows: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ class SigmaDetector:
                 .join(moments, [*self.group, E], "left"))
 
     def _local_filtered(self, rows: DataFrame, keep) -> DataFrame:
-        assigned = self.assigned(self._unique(rows))
+        assigned = self.assigned(rows)
         sv = F.when(keep, F.col("value")) if keep is not None else F.col("value")
         assigned = assigned.withColumn("_sv", sv)
         return assigned.groupBy(*self.group, E).agg(
@@ -115,14 +116,14 @@ class SigmaDetector:
             ranked, offsets, _, positions = self._draws_parts(rows)
             return sampling.drawn_rows(ranked, offsets, positions, self.group, self.p).select(
                 *self.group, E, sampling.ID, "value")
-        assigned = self.assigned(self._unique(rows))
+        assigned = self.assigned(rows)
         if mode == "bernoulli":
             assigned = assigned.where(sampling.bernoulli_keep(self.keys, self.p))
         return assigned.select(*self.group, E, sampling.ID, "value")
 
     def counts(self, rows: DataFrame) -> DataFrame:
         """n_events and the draw quota k of every non-empty window."""
-        windows = self.assigned(self._unique(rows)).groupBy(*self.group, E).agg(
+        windows = self.assigned(rows).groupBy(*self.group, E).agg(
             F.count(F.lit(1)).alias("n_events"))
         return windows.withColumn("k", draw_quota(F.col("n_events"), self.p.ratio))
 
