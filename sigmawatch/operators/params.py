@@ -34,9 +34,11 @@ class Params:
     @staticmethod
     def of(config: DetectorConfig) -> "Params":
         config.validate()
-        return Params(size=F.lit(config.size_us), slide=F.lit(config.slide_us),
-                      ttl=F.lit(config.ttl_us), tick=F.lit(config.tick_us),
-                      ratio=F.lit(float(config.ratio)), seed=F.lit(int(config.seed)),
+        # Microsecond settings are BIGINT whatever their size: a 10-minute
+        # window would otherwise be an INT literal, and size + ttl overflows.
+        return Params(size=_us(config.size_us), slide=_us(config.slide_us),
+                      ttl=_us(config.ttl_us), tick=_us(config.tick_us),
+                      ratio=F.lit(float(config.ratio)), seed=_us(int(config.seed)),
                       threshold=F.lit(float(config.threshold)), sampling=config.sampling,
                       digits=config.digits)
 
@@ -55,6 +57,10 @@ class Params:
         return floor_div(self.ttl + self.slide - 1, self.slide) - 1
 
 
+def _us(value: int) -> Column:
+    return F.lit(int(value)).cast("bigint")
+
+
 def floor_div(a: Column, b: Column) -> Column:
     """Exact floor division of BIGINT microsecond values (also below zero)."""
     return ((a - F.pmod(a, b)) / b).cast("bigint")

@@ -208,3 +208,8 @@ def test_draws_split_into_small_blocks_match_one_block(spark):
     # Samples larger than a block, so draws and tick starts span several blocks.
     per_window = samples.groupBy("_e").count().collect()
     assert per_window and min(r["count"] for r in per_window) > 3
+
+
+def test_minute_settings_do_not_overflow(spark):
+    det = SigmaDetector(DetectorConfig(size_s=600, slide_s=300, ttl_s=1800), keys=())
+    assert spark.range(1).select(det.reach.alias("r")).first().r == 2_400_000_000
