@@ -4,7 +4,8 @@ Each text is reduced to a few counts.  Texts that pass the base checks give a ve
 transformed statistics.  For every language and source, the minimum covariance
 determinant estimate finds the centre and spread of the tightest three quarters: start
 from medians, keep the nearest part, take its mean and covariance, measure all again,
-and repeat.  A document is kept if its squared Mahalanobis distance is within a limit.
+and repeat.  A document is kept if its squared Mahalanobis distance is within a limit; fewer
+than one in a million normal vectors of four statistics pass the default.
 
 Spreads have a floor per statistic.  It keeps the estimate regular where most texts agree
 exactly, and it says how far a text must differ before it counts as odd at all.
@@ -117,7 +118,7 @@ def robust_estimate(rows: DataFrame, steps: int = 3) -> DataFrame:
     return estimate
 
 
-def judge(docs: DataFrame, limit: float = 60.0, **columns: str) -> DataFrame:
+def judge(docs: DataFrame, limit: float = 37.0, **columns: str) -> DataFrame:
     """Per document its counts, ``base_failed``, the squared ``distance`` (null if the base checks failed) and ``kept``."""
     counts = staged(text_counts(docs, **columns).withColumn(
         "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))), "text-counts")
