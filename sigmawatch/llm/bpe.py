@@ -33,7 +33,7 @@ NEVER = np.iinfo(np.int64).max
 LOOSE_SPACE = regex.compile(r" (?:\s|\Z)|\A ")
 CUT = regex.compile(r"(?<=.) (?=\S)", regex.DOTALL)
 #: Chunks remembered by a worker; beyond it the memory starts afresh, which costs time only.
-MEMORY_CHUNKS = 800_000
+MEMORY_CHUNKS = 500_000
 #: Texts are encoded in groups of about this many characters.
 GROUP_CHARS = 1 << 20
 
