@@ -9,7 +9,8 @@ a lost executor or a restart never repeats more than one stage:
 4. benchmark decontamination removes documents that hold benchmark passages;
 5. tokenisation adds the token ids.
 
-All stages but the last return the columns of ``documents``.
+All stages but the last return the columns of ``documents``.  Rows that share a ``doc_id`` are taken
+for one document from stage 3 on: they stay or go together.  Rows without an id always stay there.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the language found in the text; documents with no language go."""
     found = language_id.identify(docs, language_id.train(docs)).where(F.col("lang_pred") != language_id.UNKNOWN)
-    return docs.drop("lang").join(found.select("doc_id", F.col("lang_pred").alias("lang")), "doc_id").select(*COLUMNS)
+    return found.withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     groups = simhash.near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_DISTANCE)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(*COLUMNS)
+    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*COLUMNS)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def language_model(docs: DataFrame) -> language_id.LanguageModel:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, with a quarter held out from training to measure accuracy."""
     docs = _table(spark, data_dir, "documents")
-    found = language_id.identify(docs, language_model(docs))
+    found = language_id.identify(docs.select("doc_id", "text"), language_model(docs))
     return found.select("doc_id", language_id.held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
 
 

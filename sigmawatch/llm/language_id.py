@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BUCKET_BITS = 14
 UNKNOWN = "und"
@@ -121,19 +122,20 @@ def model_from_counts(lang: np.ndarray, bucket: np.ndarray, n: np.ndarray) -> La
     return LanguageModel(languages, code, log_odds, weight / weight.mean() if code.size else weight)
 
 
-def identify(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: its id, ``lang_pred``, ``score`` and ``ambiguous``."""
+def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """``docs`` with ``lang_pred``, ``score`` and ``ambiguous`` added; all rows and columns stay."""
+    at = docs.columns.index(text)
+
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.predict(t.as_py()) for t in batch.column(1)]
+            found = [model.predict(t.as_py()) for t in batch.column(at)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([x[0] for x in found], pa.string()),
-                 pa.array([x[1] for x in found], pa.float64()), pa.array([x[2] for x in found], pa.bool_())],
-                names=["doc_id", "lang_pred", "score", "ambiguous"])
+                [*batch.columns, pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64()),
+                 pa.array([x[2] for x in found], pa.bool_())], names=[*batch.schema.names, "lang_pred", "score", "ambiguous"])
 
-    id_type = docs.select(F.col(doc_id)).schema[0].dataType.simpleString()
-    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        predict, f"doc_id {id_type}, lang_pred string, score double, ambiguous boolean")
+    schema = T.StructType([*docs.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
+                           T.StructField("ambiguous", T.BooleanType())])
+    return docs.mapInArrow(predict, schema)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
