@@ -31,6 +31,8 @@ WINDOW = 8
 #: Share of a group that the robust estimate rests on, and what its covariance must be scaled by
 #: to fit a normal distribution of four statistics.
 CORE, CONSISTENCY = 0.75, 1.49
+#: Parts that each group is dealt to when it meets its estimate, so a large group is never one task.
+SALTS = 32
 #: Each statistic and its least spread.
 STATISTICS = {"word_length": 0.75, "symbols": 0.6, "repeated": 0.06, "copied_lines": 0.1}
 
@@ -75,6 +77,7 @@ def _vectors(counts: DataFrame) -> DataFrame:
     words = F.col("n_words")
     return counts.withColumns({
         "group": F.concat(F.coalesce("lang", F.lit("\1")), F.lit("\0"), F.coalesce("source", F.lit("\1"))),
+        "salt": F.pmod(F.xxhash64("doc_id", "word_chars"), F.lit(SALTS)).cast("int"),
         "word_length": F.col("word_chars") / words,
         "symbols": F.log1p(20 * F.col("n_symbols") / words),
         "repeated": F.col("n_repeat_words") / words,
@@ -102,7 +105,13 @@ def _measured(rows: DataFrame, estimate: DataFrame) -> DataFrame:
         rest = F.col(a) - F.col(f"mean_{a}") - sum((F.col(f"root_{i}{k}") * z for k, z in enumerate(solved)), F.lit(0.0))
         solved.append(rest / F.col(f"root_{i}{i}"))
     extra = [c for c in estimate.columns if c != "group"]
-    return rows.join(estimate, "group").withColumn("distance", sum((z * z for z in solved), F.lit(0.0))).drop(*extra)
+    return _met(rows, estimate).withColumn("distance", sum((z * z for z in solved), F.lit(0.0))).drop(*extra)
+
+
+def _met(rows: DataFrame, by_group: DataFrame) -> DataFrame:
+    """``rows`` with the row of their group in ``by_group``."""
+    dealt = by_group.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.join(dealt, ["group", "salt"])
 
 
 def robust_estimate(rows: DataFrame, steps: int = 3) -> DataFrame:
@@ -114,7 +123,7 @@ def robust_estimate(rows: DataFrame, steps: int = 3) -> DataFrame:
     for _ in range(steps):
         measured = _measured(rows, estimate)
         cut = staged(measured.groupBy("group").agg(F.percentile_approx("distance", CORE, 1000).alias("cut")), "quality-cuts")
-        estimate = staged(_estimate(measured.join(cut, "group").where("distance <= cut")), "quality-centres")
+        estimate = staged(_estimate(_met(measured, cut).where("distance <= cut")), "quality-centres")
     return estimate
 
 
