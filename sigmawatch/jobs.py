@@ -243,15 +243,22 @@ def sigma_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.unionByName(alert)
 
 
+def _written_lines(spark: SparkSession, data_dir: str, report, label: str) -> DataFrame:
+    """Score once, write the scored table, and take the lines from it."""
+    folder = _out(spark, label)
+    table = sinks.write_table(_scored(spark, data_dir), f"{folder}/scored")
+    return sinks.write_lines(report(table), f"{folder}/lines")
+
+
 def stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One labelled line of the four rounded statistics per window, written
     to a text folder."""
-    return sinks.write_lines(reports.stats_report(_scored(spark, data_dir)), _out(spark, "stats_report"))
+    return _written_lines(spark, data_dir, reports.stats_report, "stats_report")
 
 
 def alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fixed error line per alerting window, written to a text folder."""
-    return sinks.write_lines(reports.alert_report(_scored(spark, data_dir)), _out(spark, "alert_report"))
+    return _written_lines(spark, data_dir, reports.alert_report, "alert_report")
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

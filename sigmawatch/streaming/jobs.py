@@ -54,21 +54,20 @@ def valid_flags_as_metric(rows: DataFrame) -> DataFrame:
 
 # -- ingest -----------------------------------------------------------------------
 def metric_ingest_stream(spark: SparkSession, source: str, work_dir: str,
-                         trigger: dict | None = None, dedup_horizon_s: int = 3600):
+                         trigger: dict | None = None):
     """Validate readings as they arrive: clean rows and rejects, each
     reading_id once even when a copy arrives in a later batch.
 
-    Copies share their arrival time, so de-duplication state is kept for
-    ``dedup_horizon_s`` of arrival time only.  Returns (clean, quarantine).
+    Both tables are keyed by reading_id, so a later copy takes the place of
+    the first one and no reading is dropped however late it arrives.  Returns
+    (clean, quarantine).
     """
     clean = KeyedTable(spark, f"{work_dir}/clean", ["reading_id"])
     rejects = KeyedTable(spark, f"{work_dir}/quarantine", ["reading_id"])
-    rows = (file_stream(spark, source, METRIC_SCHEMA)
-            .withWatermark("ingest_ts", f"{dedup_horizon_s} seconds")
-            .dropDuplicatesWithinWatermark(["reading_id"]))
+    rows = file_stream(spark, source, METRIC_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("reason", metric_reject_reason()).persist()
+        tagged = batch.dropDuplicates(["reading_id"]).withColumn("reason", metric_reject_reason()).persist()
         clean.merge(tagged.where(F.col("reason").isNull())
                     .select("reading_id", "series_id", "ts", "value", "ingest_ts"), batch_id)
         rejects.merge(tagged.where(F.col("reason").isNotNull())

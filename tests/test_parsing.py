@@ -1,5 +1,6 @@
 """Parsing of text payloads and series names, and the catalog helpers."""
 
+from sigmawatch.functions.text import parse_decimal
 from sigmawatch.sources import catalog as cat
 from sigmawatch.sources import raw_values as raw
 
@@ -59,3 +60,10 @@ def test_profile_rules_in_order(spark):
     got = {r.profile_id: (r.is_valid, r.reason) for r in cat.profile_validation(df).collect()}
     assert got == {1: (True, None), 2: (False, "slide"), 3: (False, "history"),
                    4: (False, "ratio"), 5: (False, "sampling")}
+
+
+def test_payloads_that_end_in_a_line_break_are_rejected(spark):
+    endings = ["\n", "\r\n", " \n", "\u0085", "\u2028"]
+    rows = [(i, 0, "prod/api/h1/latency_ms", f"5{end}") for i, end in enumerate(endings)] + [(9, 0, "prod/api/h1/latency_ms", "5")]
+    df = spark.createDataFrame(rows, "line_id long, batch_no int, series_name string, payload string")
+    assert [(r.line_id, r.v) for r in df.select("line_id", parse_decimal(df.payload).alias("v")).where("v is not null").collect()] == [(9, 5.0)]

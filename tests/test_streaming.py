@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 from sigmawatch.config import DetectorConfig
 from sigmawatch.plans.monitor import SCORED_COLUMNS, SigmaDetector
 from sigmawatch.sources.readings import clean_metric
-from sigmawatch.streaming.jobs import METRIC_SCHEMA, sigma_monitor_stream
+from sigmawatch.streaming.jobs import METRIC_SCHEMA, metric_ingest_stream, sigma_monitor_stream
 
 T0 = datetime(2026, 2, 2, tzinfo=timezone.utc)
 CFG = DetectorConfig(size_s=600, slide_s=300, ttl_s=1800, ratio=0.3)
@@ -57,3 +57,15 @@ def test_stream_resumes_and_equals_batch(spark):
 
     again = sigma_monitor_stream(spark, src, f"{work}/monitor", CFG, lateness_s=3600)
     assert sorted(map(tuple, again.select(*cols).collect())) == want
+
+
+def test_ingest_loses_no_reading_however_late(spark):
+    # Made-up deliveries: hours out of order, a copy in a later batch, and a restart after the first batch.
+    rows = {i: (i, 1, None if i % 3 == 0 else T0, float(i), T0 + timedelta(hours=h), "agent-a")
+            for i, h in enumerate([9, 1, 8, 2, 0, 30, 3, 29])}
+    src, work = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    for n, ids in enumerate([[0, 1, 2], [3, 4, 5, 1], [6, 7, 0]]):
+        spark.createDataFrame([rows[i] for i in ids], METRIC_SCHEMA).coalesce(1).write.parquet(f"{src}/slice={n}")
+        clean, rejects = metric_ingest_stream(spark, src, work)
+    assert sorted(r.reading_id for r in clean.collect()) == [1, 2, 4, 5, 7]
+    assert sorted(r.reading_id for r in rejects.collect()) == [0, 3, 6]
