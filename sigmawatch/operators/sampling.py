@@ -55,8 +55,11 @@ def rank_in_ticks(rows: DataFrame, group: list[str], p: Params,
     ranking window share that one shuffle.
     """
     ticked = rows.withColumn(TICK, floor_div(F.col(T), p.tick))
+    # Asked for outright: rows that come from a join on the series would otherwise be ranked where
+    # that join left them, a whole series in one task.
+    ticked = ticked.repartition(*group, TICK)
     if drop_copies:
-        ticked = ticked.repartition(*group, TICK).dropDuplicates([*group, TICK, ID])
+        ticked = ticked.dropDuplicates([*group, TICK, ID])
     w = Window.partitionBy(*group, TICK).orderBy(T, ID)
     return ticked.withColumn(RANK_IN_TICK, F.row_number().over(w) - 1)
 

@@ -68,8 +68,11 @@ class SigmaDetector:
 
     # -- stage 1: window samples and their moments -------------------------
     def _unique(self, rows: DataFrame) -> DataFrame:
-        """Rows with each id once, for the modes that do not rank."""
-        return rows.dropDuplicates([*self.group, sampling.ID]) if self.drop_copies else rows
+        """Rows with each id once, for the modes that do not rank, dealt out by id so
+        that a series which a join put into one task is spread again."""
+        if not self.drop_copies:
+            return rows
+        return rows.repartition(*self.group, sampling.ID).dropDuplicates([*self.group, sampling.ID])
 
     def _draws_parts(self, rows: DataFrame):
         ranked = sampling.rank_in_ticks(rows, self.group, self.p, self.drop_copies)

@@ -213,3 +213,16 @@ def test_draws_split_into_small_blocks_match_one_block(spark):
 def test_minute_settings_do_not_overflow(spark):
     det = SigmaDetector(DetectorConfig(size_s=600, slide_s=300, ttl_s=1800), keys=())
     assert spark.range(1).select(det.reach.alias("r")).first().r == 2_400_000_000
+
+
+@pytest.mark.parametrize("mode", ["draws", "all", "bernoulli"])
+def test_a_series_is_spread_again_after_a_join_on_it(spark, mode):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        readings = metric(spark, level_shift_rows()).withColumn("series_id", F.lit(1) + F.col("event_id") % 2)
+        joined = readings.join(spark.range(5).withColumnRenamed("id", "series_id"), "series_id")
+        cfg = DetectorConfig(size_s=10, slide_s=5, ttl_s=30, ratio=0.5, sampling=mode)
+        plan = SigmaDetector(cfg, keys=["series_id"], id_col="event_id", drop_copies=True).run(joined)._jdf.queryExecution().executedPlan().toString()
+        assert "REPARTITION_BY_COL" in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
