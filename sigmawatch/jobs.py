@@ -75,6 +75,10 @@ def _detector(config: DetectorConfig = HOURLY) -> SigmaDetector:
     return SigmaDetector(config, drop_copies=True)
 
 
+#: Sampled readings that a baseline needs before its windows are trusted.
+MIN_BASELINE = 10
+
+
 def _scored(spark, d, config: DetectorConfig = HOURLY) -> DataFrame:
     """Scored windows of the clean readings; copies are dropped by the
     detector inside its own shuffle (see ``SigmaDetector``)."""
@@ -190,6 +194,12 @@ def sigma_monitor_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.write_monitor(_scored(spark, data_dir), _out(spark, "sigma_monitor_series")).scored
 
 
+def monitor_min_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored windows whose baseline holds at least ``MIN_BASELINE`` sampled
+    readings: the warm-up that the detector itself lacks."""
+    return _scored(spark, data_dir).where(F.col("global_n") >= MIN_BASELINE)
+
+
 def exact_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor without sampling: every reading of a window counts."""
     return _scored(spark, data_dir, HOURLY.with_(sampling="all"))
@@ -376,6 +386,12 @@ def silent_series(spark: SparkSession, data_dir: str) -> DataFrame:
                                  _clean(spark, data_dir), flags, rd.clean_flags(flags))
 
 
+def reading_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells in which a gauge series stopped reporting for one or more whole
+    windows, which the detector passes over because empty windows have no result."""
+    return quality.reading_outages(_clean(spark, data_dir), HOURLY.size_us, HOURLY.slide_us)
+
+
 # -- catalog and profiles -------------------------------------------------------------
 def catalog_name_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.name_parts(_catalog(spark, data_dir))

@@ -190,6 +190,8 @@ FROM sc WHERE COALESCE(score > thr, false)"""
 
 SCORED_WINDOWS_SQL = _series_monitor(_CLEAN_SRC)
 
+MIN_BASELINE_SQL = f"SELECT * FROM ({SCORED_WINDOWS_SQL}) WHERE global_n >= 10"
+
 EXACT_WINDOW_STATS_SQL = _series_monitor(_source("FROM clean", mode="'all'"))
 
 BERNOULLI_MONITOR_SQL = _series_monitor(_source("FROM clean", mode="'bernoulli'"))
@@ -389,6 +391,20 @@ WHERE (c.kind = 'gauge' AND c.series_id NOT IN (SELECT series_id FROM clean))
    OR (c.kind = 'indicator' AND c.series_id NOT IN (SELECT series_id FROM clean_flags))
    OR c.kind NOT IN ('gauge', 'indicator')"""
 
+# Every window of every series is listed; runs of empty ones are told apart by their distance to their rank.
+READING_OUTAGES_SQL = f"""WITH {CLEAN_READINGS_CTE},
+r AS (SELECT series_id, epoch_us(ts) AS t FROM clean),
+span AS (SELECT series_id, min(t) AS first_t FROM r GROUP BY series_id),
+hours AS (SELECT unnest(range((SELECT min(t) // 3600000000 FROM r), (SELECT max(t) // 3600000000 - 1 FROM r))) AS h),
+busy AS (SELECT DISTINCT series_id, t // 3600000000 - d AS h FROM r, (VALUES (0), (1)) AS v(d)),
+idle AS (SELECT s.series_id, h.h FROM span s, hours h
+  WHERE h.h * 3600000000 > s.first_t AND NOT EXISTS (SELECT 1 FROM busy b WHERE b.series_id = s.series_id AND b.h = h.h)),
+runs AS (SELECT series_id, min(h) AS h, count(*) AS n
+  FROM (SELECT *, h - row_number() OVER (PARTITION BY series_id ORDER BY h) AS run FROM idle) GROUP BY series_id, run)
+SELECT runs.series_id, {_ts("max(r.t) FILTER (WHERE r.t < runs.h * 3600000000)")} AS last_ts,
+  {_ts("min(r.t) FILTER (WHERE r.t >= runs.h * 3600000000)")} AS resumed_ts, runs.n AS empty_windows
+FROM runs JOIN r USING (series_id) GROUP BY runs.series_id, runs.h, runs.n"""
+
 CATALOG_NAME_PARTS_SQL = """SELECT series_id,
   string_split(series_name, '/')[1] AS env, string_split(series_name, '/')[2] AS service,
   string_split(series_name, '/')[3] AS host,
@@ -504,6 +520,8 @@ def oracle_queries() -> dict[str, str]:
         "sigma_monitor": SIGMA_MONITOR_SQL,
         "alert_episodes": ALERT_EPISODES_SQL,
         "silent_series": SILENT_SERIES_SQL,
+        "reading_outages": READING_OUTAGES_SQL,
+        "monitor_min_baseline": MIN_BASELINE_SQL,
         "catalog_name_parts": CATALOG_NAME_PARTS_SQL,
         "series_tags": SERIES_TAGS_SQL,
         "profile_validation": PROFILE_VALIDATION_SQL,
