@@ -160,7 +160,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:0
     records = (r.join(v, same, "left")
                .select(shard(F.col("r.page_id")).alias("shard"), F.col("r.page_id").alias("id"), "url", "html", "refers_to",
                        F.octet_length("html").cast("long").alias("size"))
-               .repartition("shard").sortWithinPartitions("shard", "id", "url", "html"))
+               .repartition(4 * (len(cuts) + 1), "shard").sortWithinPartitions("shard", "id", "url", "html"))
     return staged(records.mapInArrow(run, MANIFEST_TYPE), "manifest")
 
 
