@@ -294,6 +294,13 @@ def shift_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
                                    HOURLY, drop_copies=True)
 
 
+def profile_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each valid detector profile tells planned shifts from false
+    alerts on each series, and which one does best."""
+    return backtest.profile_tuning(_valid(spark, data_dir), read_table(spark, data_dir, "shift_plans"),
+                                   _profiles(spark, data_dir))
+
+
 def detection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest detection rate and delay per shift factor."""
     return backtest.detection_summary(shift_backtest(spark, data_dir), _clean(spark, data_dir))

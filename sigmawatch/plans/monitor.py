@@ -81,6 +81,10 @@ class SigmaDetector:
         positions = sampling.draw_positions(windows, self.group, self.keys, self.p)
         return ranked, offsets, windows, positions
 
+    def _drawn(self, rows: DataFrame) -> DataFrame:
+        ranked, offsets, _, positions = self._draws_parts(rows)
+        return sampling.drawn_rows(ranked, offsets, positions, self.group, self.p)
+
     def _local_draws(self, rows: DataFrame) -> DataFrame:
         ranked, offsets, windows, positions = self._draws_parts(rows)
         sample = sampling.drawn_rows(ranked, offsets, positions, self.group, self.p)
@@ -113,16 +117,19 @@ class SigmaDetector:
         return draws.unionByName(other)
 
     def sample(self, rows: DataFrame) -> DataFrame:
-        """The sampled rows of every window: group..., ``_e``, ``_id``, value."""
+        """The sampled rows of every window: group..., ``_e``, ``_t``, ``_id``, value."""
         mode = self.p.sampling
-        if mode == "draws":
-            ranked, offsets, _, positions = self._draws_parts(rows)
-            return sampling.drawn_rows(ranked, offsets, positions, self.group, self.p).select(
-                *self.group, E, sampling.ID, "value")
-        assigned = self.assigned(rows)
-        if mode == "bernoulli":
-            assigned = assigned.where(sampling.bernoulli_keep(self.keys, self.p))
-        return assigned.select(*self.group, E, sampling.ID, "value")
+        cols = [*self.group, E, T, sampling.ID, "value"]
+        if isinstance(mode, str):
+            if mode == "draws":
+                return self._drawn(rows).select(*cols)
+            assigned = self.assigned(rows)
+            if mode == "bernoulli":
+                assigned = assigned.where(sampling.bernoulli_keep(self.keys, self.p))
+            return assigned.select(*cols)
+        keep = (mode == "all") | sampling.bernoulli_keep(self.keys, self.p)
+        return (self._drawn(rows.where(mode == "draws")).select(*cols)
+                .unionByName(self.assigned(rows.where(mode != "draws")).where(keep).select(*cols)))
 
     def counts(self, rows: DataFrame) -> DataFrame:
         """n_events and the draw quota k of every non-empty window."""
@@ -141,8 +148,11 @@ class SigmaDetector:
 
     def stats(self, rows: DataFrame) -> DataFrame:
         """Unrounded counts, means and deviations of every non-empty window."""
-        combined = stats.window_and_baseline(self.local(rows), self.group, self.p)
-        return stats.finish_stats(combined, self.group)
+        return self.stats_of(self.local(rows))
+
+    def stats_of(self, local: DataFrame) -> DataFrame:
+        """As ``stats`` from the moments that ``local`` gives."""
+        return stats.finish_stats(stats.window_and_baseline(local, self.group, self.p), self.group)
 
     # -- rounding and scoring ------------------------------------------------
     def rounded(self, unrounded: DataFrame) -> DataFrame:
@@ -166,7 +176,11 @@ class SigmaDetector:
 
     def run_prepared(self, rows: DataFrame) -> DataFrame:
         """As ``run`` for rows already passed through ``prepare``."""
-        scored = self.score(self.rounded(self.stats(rows)))
+        return self.run_moments(self.local(rows))
+
+    def run_moments(self, local: DataFrame) -> DataFrame:
+        """As ``run`` from the moments that ``local`` gives."""
+        scored = self.score(self.rounded(self.stats_of(local)))
         return scored.select(*self.keys, *self.extra, *SCORED_COLUMNS)
 
     @property

@@ -60,9 +60,9 @@ def profile_assignment(catalog: DataFrame, profiles: DataFrame) -> DataFrame:
                          *[F.when(ok, F.col(c)).alias(c) for c in PROFILE_SETTINGS])
 
 
-def series_settings(catalog: DataFrame, profiles: DataFrame, kind: str = "gauge") -> DataFrame:
-    """Per runnable series of ``kind``: its profile's settings as detector
-    parameter columns in microseconds (see ``Params.from_columns``)."""
+def detector_parameters(profiles: DataFrame) -> DataFrame:
+    """The settings of every valid profile as detector parameter columns in
+    microseconds (see ``Params.from_columns``)."""
     prof = valid_profiles(profiles).select(
         "profile_id",
         (F.col("size_s") * 1_000_000).cast("bigint").alias("_p_size"),
@@ -73,9 +73,21 @@ def series_settings(catalog: DataFrame, profiles: DataFrame, kind: str = "gauge"
         F.col("threshold").cast("double").alias("_p_thr"),
         F.col("sampling").alias("_p_mode"))
     pane = gcd_column(F.col("_p_size"), F.col("_p_slide"))
-    prof = prof.withColumn("_p_tick", pane_tick_column(pane, TICKS_PER_PANE))
+    return prof.withColumn("_p_tick", pane_tick_column(pane, TICKS_PER_PANE))
+
+
+def series_settings(catalog: DataFrame, profiles: DataFrame, kind: str = "gauge") -> DataFrame:
+    """Per runnable series of ``kind``: the detector parameters of its profile."""
     series = catalog.where(F.col("kind") == kind).select("series_id", "profile_id")
-    return series.join(prof, "profile_id")
+    return series.join(detector_parameters(profiles), "profile_id")
+
+
+def parameter_rows(profiles: DataFrame) -> Column:
+    """The parameters of all valid profiles as one array, to try each of them on
+    a row.  Profiles are written by hand, so there are few of them."""
+    prof = detector_parameters(profiles)
+    return F.array(*[F.struct(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in prof.schema])
+                     for row in prof.orderBy("profile_id").collect()])
 
 
 def profile_config(profiles: DataFrame, profile_id: int) -> DetectorConfig:
