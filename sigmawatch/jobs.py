@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from sigmawatch import sinks
 from sigmawatch.config import HOURLY, DetectorConfig
-from sigmawatch.operators import episodes, quality, reports
+from sigmawatch.operators import changes, episodes, quality, reports
 from sigmawatch.operators.sampling import ID
 from sigmawatch.operators.shift import inject_level_shift as _inject
 from sigmawatch.operators.stats import SOURCE_END
 from sigmawatch.operators.windows import E, to_ts
-from sigmawatch.plans import backtest, estimate, incremental, profiles
+from sigmawatch.plans import backtest, estimate, incremental, profiles, status
 from sigmawatch.plans.monitor import SCORED_COLUMNS, SigmaDetector
 from sigmawatch.session import fresh_subdir
 from sigmawatch.sources import catalog as cat
@@ -301,6 +301,13 @@ def profile_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
                                    _profiles(spark, data_dir))
 
 
+def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts a live detector misses or raises wrongly, per series and for each
+    lateness that a valid detector profile allows."""
+    waits = [r.lateness_s for r in cat.valid_profiles(_profiles(spark, data_dir)).select("lateness_s").distinct().collect()]
+    return backtest.lateness_tradeoff(_clean(spark, data_dir), HOURLY, sorted(waits))
+
+
 def detection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest detection rate and delay per shift factor."""
     return backtest.detection_summary(shift_backtest(spark, data_dir), _clean(spark, data_dir))
@@ -346,6 +353,14 @@ def latest_readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def compact_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge arrival days into the table of current readings, compact it, and
+    report per day what the compacted table keeps."""
+    merged = incremental.upsert_latest_readings(spark, _readings(spark, data_dir), fresh_subdir(spark, "latest_readings"))
+    compact = merged.compact_to(fresh_subdir(spark, "latest_readings_compact"))
+    return quality.compaction_summary(_clean(spark, data_dir), compact.read())
+
+
 # -- data quality -------------------------------------------------------------------
 def orphan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_readings(_clean(spark, data_dir), _catalog(spark, data_dir))
@@ -393,6 +408,16 @@ def silent_series(spark: SparkSession, data_dir: str) -> DataFrame:
                                  _clean(spark, data_dir), flags, rd.clean_flags(flags))
 
 
+def level_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, the reading at which its largest lasting level change began."""
+    return changes.level_change_points(incremental.latest_readings(_clean(spark, data_dir)))
+
+
+def series_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The present state of every catalog gauge under its own detector profile."""
+    return status.series_status(_valid(spark, data_dir), _catalog(spark, data_dir), _profiles(spark, data_dir))
+
+
 def reading_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells in which a gauge series stopped reporting for one or more whole
     windows, which the detector passes over because empty windows have no result."""

@@ -58,7 +58,9 @@ class KeyedTable:
         latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), order).alias("_row"))
         return latest.select("_row.*")
 
-    def compact_to(self, path: str, batch_id: int = 0) -> "KeyedTable":
+    def compact_to(self, path: str, batch_id: int = -1) -> "KeyedTable":
+        """The current rows as one batch of a new table, which takes later merges.
+        Its batch id is below all others, so every later batch wins over it."""
         target = KeyedTable(self.spark, path, self.keys, self.order, self.schema)
         target.merge(self.read(), batch_id)
         return target

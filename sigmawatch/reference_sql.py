@@ -443,6 +443,70 @@ SELECT series_id, ts, value, reading_id, ingest_ts FROM (
   SELECT *, row_number() OVER (PARTITION BY series_id, ts ORDER BY ingest_ts DESC, reading_id DESC) AS rk
   FROM clean) WHERE rk = 1"""
 
+COMPACTION_SQL = f"""WITH {CLEAN_READINGS_CTE},
+latest AS ({LATEST_READINGS_SQL}),
+kept AS (SELECT CAST(ts AS DATE) AS day, count(*) AS current_rows, min(value) AS min_value, max(value) AS max_value
+         FROM latest GROUP BY 1)
+SELECT day, readings, current_rows, readings - current_rows AS superseded, min_value, max_value
+FROM (SELECT CAST(ts AS DATE) AS day, count(*) AS readings FROM clean GROUP BY 1) JOIN kept USING (day)"""
+
+# The error of every split is stated directly, from the variances of its two parts.
+LEVEL_CHANGE_SQL = f"""WITH latest AS ({LATEST_READINGS_SQL}),
+parts AS (
+  SELECT series_id, ts, count(*) OVER a AS n1, avg(value) OVER a AS m1, var_pop(value) OVER a AS v1,
+         count(*) OVER b AS n2, avg(value) OVER b AS m2, var_pop(value) OVER b AS v2
+  FROM latest
+  WINDOW a AS (PARTITION BY series_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+         b AS (PARTITION BY series_id ORDER BY ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
+whole AS (SELECT series_id, count(*) AS readings, var_pop(value) * count(*) AS total, max(value) > min(value) AS varies
+          FROM latest GROUP BY 1),
+errors AS (SELECT *, n1 * v1 + n2 * v2 AS error, min(n1 * v1 + n2 * v2) OVER (PARTITION BY series_id) AS least
+           FROM parts JOIN whole USING (series_id) WHERE n1 > 0 AND varies),
+best AS (SELECT DISTINCT ON (series_id) series_id, ts, m1, m2, 1 - error / total AS explained
+         FROM errors WHERE error <= least + 1e-9 * total ORDER BY series_id, ts)
+SELECT series_id, readings, ts AS change_ts, m1 AS mean_before, m2 AS mean_after, explained
+FROM whole LEFT JOIN best USING (series_id)"""
+
+SERIES_STATUS_SQL = f"""WITH {CLEAN_READINGS_CTE},
+latest AS ({LATEST_READINGS_SQL}),
+present AS (SELECT max(ts) AS now FROM clean),
+ends AS (SELECT series_id, max(ts) AS last_ts, arg_max(value, ts) AS last_value FROM latest GROUP BY 1),
+windows AS (SELECT * FROM ({PROFILE_MONITOR_SQL}), present WHERE window_end <= now
+            QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY window_end DESC) = 1),
+usable AS (SELECT profile_id, ttl_s FROM detector_profiles WHERE ({_PROFILE_REASON}) IS NULL)
+SELECT c.series_id, series_name, last_ts, last_value, window_end AS last_window_end, sigma_score,
+  CASE WHEN u.profile_id IS NULL THEN 'unwatched'
+       WHEN last_ts IS NULL OR last_ts <= present.now - to_seconds(ttl_s) THEN 'silent'
+       WHEN is_alert THEN 'alerting' WHEN sigma_score IS NULL THEN 'unscored' ELSE 'normal' END AS state
+FROM series_catalog c CROSS JOIN present LEFT JOIN usable u ON u.profile_id = c.profile_id
+LEFT JOIN ends ON ends.series_id = c.series_id LEFT JOIN windows w ON w.series_id = c.series_id
+WHERE kind = 'gauge'"""
+
+# Wait NULL stands for the final result, which holds every reading.
+LATENESS_TRADEOFF_SQL = f"""WITH {CLEAN_READINGS_CTE},
+waits AS (SELECT DISTINCT lateness_s AS wait FROM detector_profiles WHERE ({_PROFILE_REASON}) IS NULL),
+held AS (
+  SELECT series_id, wait, e, value FROM (
+    SELECT series_id, value, ingest_ts, (epoch_us(ts) // 3600000000 + 1 + unnest([0, 1])) * 3600000000 AS e FROM clean),
+    (SELECT wait FROM waits UNION ALL SELECT NULL)
+  WHERE wait IS NULL OR epoch_us(ingest_ts) < e + wait * 1000000),
+loc AS (SELECT series_id, wait, e, count(*) AS n, avg(value) AS m FROM held GROUP BY ALL),
+base AS (
+  SELECT series_id, wait, e + i * 3600000000 AS e, avg(value) AS m,
+         CASE WHEN count(*) = 1 THEN 0.0 ELSE stddev_samp(value) END AS sd
+  FROM held, (SELECT unnest(range(1, 6)) AS i) GROUP BY ALL),
+rounded AS (
+  SELECT l.series_id, l.wait, l.e, l.n, {_r('l.m')} AS lm, {_r('b.m')} AS gm, {_r('b.sd')} AS gsd
+  FROM loc l LEFT JOIN base b ON b.series_id = l.series_id AND b.wait IS NOT DISTINCT FROM l.wait AND b.e = l.e),
+scored AS (
+  SELECT series_id, wait, e, n,
+         COALESCE(CASE WHEN gsd > 0 THEN abs(gm - lm) / gsd > 3 ELSE gm <> lm END, false) AS alert FROM rounded)
+SELECT f.series_id, waits.wait AS lateness_s, CAST(sum(f.n - COALESCE(l.n, 0)) AS BIGINT) AS late_readings,
+  count(*) FILTER (f.alert) AS final_alerts, count(*) FILTER (f.alert AND NOT COALESCE(l.alert, false)) AS missed_alerts,
+  count(*) FILTER (NOT f.alert AND l.alert) AS extra_alerts
+FROM scored f CROSS JOIN waits LEFT JOIN scored l ON l.series_id = f.series_id AND l.e = f.e AND l.wait = waits.wait
+WHERE f.wait IS NULL GROUP BY 1, 2"""
+
 _SEED = "(SELECT hash_seed FROM detector_profiles WHERE profile_id = 1)"
 _START_US = "epoch_us(TIMESTAMPTZ '2026-02-02 00:00:00+00')"
 
@@ -477,6 +541,10 @@ BERNOULLI_RATE_DEMO_SQL = _monitor(_source(
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
+        "compact_latest_readings": COMPACTION_SQL,
+        "level_change_points": LEVEL_CHANGE_SQL,
+        "series_status_board": SERIES_STATUS_SQL,
+        "lateness_tradeoff": LATENESS_TRADEOFF_SQL,
         "metric_ingest": METRIC_INGEST_SQL,
         "reading_quarantine": READING_QUARANTINE_SQL,
         "flag_ingest": FLAG_INGEST_SQL,

@@ -46,17 +46,19 @@ def valid_profiles(profiles: DataFrame) -> DataFrame:
     return profiles.where(profile_reason().isNull())
 
 
-def profile_assignment(catalog: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each catalog series with the settings it runs with, or why it cannot."""
+def profile_assignment(catalog: DataFrame, profiles: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Each catalog series with the settings it runs with, or why it cannot;
+    ``extra`` names further catalog columns to keep."""
+    extra = extra or []
     prof = profiles.select("profile_id", *PROFILE_SETTINGS,
                            profile_reason().isNull().alias("_valid"))
-    joined = catalog.select("series_id", "kind", "profile_id").join(prof, "profile_id", "left")
+    joined = catalog.select("series_id", "kind", "profile_id", *extra).join(prof, "profile_id", "left")
     status = (F.when(F.col("profile_id").isNull(), F.lit("no_profile"))
               .when(F.col("_valid").isNull(), F.lit("unknown_profile"))
               .when(~F.col("_valid"), F.lit("invalid_profile"))
               .otherwise(F.lit("ok")))
     ok = status == "ok"
-    return joined.select("series_id", "kind", "profile_id", status.alias("status"),
+    return joined.select("series_id", "kind", "profile_id", *extra, status.alias("status"),
                          *[F.when(ok, F.col(c)).alias(c) for c in PROFILE_SETTINGS])
 
 
