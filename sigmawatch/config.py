@@ -10,7 +10,7 @@ SAMPLING_MODES = ("draws", "bernoulli", "all")
 # Default number of ranking slices per pane (see DetectorConfig.rank_tick_s).
 TICKS_PER_PANE = 64
 
-# The message attached to every alert, as the original job prints it.
+# The message attached to every alert.
 ALERT_MESSAGE = "Error - unexpected fluctuations."
 
 
@@ -113,7 +113,7 @@ def validation_reason(size_s, slide_s, ttl_s, ratio, sampling) -> str | None:
     return None
 
 
-# The original job's settings: 10 s windows every 5 s, 30 s history.
+# Second-scale settings for fast metrics: 10 s windows every 5 s, 30 s history.
 REFERENCE = DetectorConfig()
 
 # Settings for the hour-scale monitoring of gauge series.

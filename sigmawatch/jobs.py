@@ -243,7 +243,7 @@ def sigma_monitor_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- reports ----------------------------------------------------------------------
 def sigma_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original job's whole pipeline on the gauge tables: the statistics
+    """The whole monitoring pipeline on the gauge tables: the statistics
     are computed once and written, and both text reports (a statistics line
     per window, an error line per alert) are written from that table.
     Returns every report line, tagged ``stats`` or ``alert``."""
@@ -441,7 +441,7 @@ def series_profile_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.profile_assignment(_catalog(spark, data_dir), _profiles(spark, data_dir))
 
 
-# -- synthetic metrics and the original job ----------------------------------------
+# -- synthetic metrics and the demo ----------------------------------------
 def _reference(spark, data_dir) -> DetectorConfig:
     return cat.profile_config(_profiles(spark, data_dir), REFERENCE_PROFILE_ID)
 
@@ -458,12 +458,12 @@ def bernoulli_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shifted_uniform_metric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original demo input: uniform 1..10 that jumps tenfold after 30 s."""
+    """The demo input: uniform 1..10 that jumps tenfold after 30 s."""
     return synthetic.shifted_uniform_metric(spark, DEMO_ROWS, seed=_reference(spark, data_dir).seed)
 
 
 def sigma_monitor_demo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original job: the shifted uniform metric under the detector
+    """The demo: the shifted uniform metric under the detector
     profile named `reference`."""
     config = _reference(spark, data_dir)
     metric = synthetic.shifted_uniform_metric(spark, DEMO_ROWS, seed=config.seed)

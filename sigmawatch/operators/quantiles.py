@@ -4,24 +4,21 @@ The q-percentile of a group of n values is the smallest value d such that at
 least q * n of the values are <= d, i.e. the value at rank ceil(q * n).
 Sorting each group (a window function or ``percentile_disc``) would put a
 hot group -- say a third of all rows -- into one task or one aggregation
-buffer.  Instead the values (integers, e.g. microseconds) are located in two
-rounds of counting, both partial aggregations:
-
-1. a coarse histogram per (group, value div width) with running counts finds
-   the bucket holding each target rank;
-2. a fine histogram of the exact values, only inside those buckets (at most
-   ``width`` distinct values each), finds the value itself.
-
-Both histograms are bounded by the value range, not by the number of rows.
+buffer.  Instead the values (integers, e.g. microseconds) are counted, and each
+target rank is followed down through ever finer buckets: a level sorts only
+the buckets inside one bucket of the level above, a thousand at most.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sigmawatch.operators.params import floor_div
+
+#: Bucket widths from coarse to exact; in microseconds the first is a quarter of an hour.
+WIDTHS = (10 ** 9, 10 ** 6, 10 ** 3, 1)
+
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner"):
     right = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols],
@@ -34,32 +31,33 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str
 
 
 def exact_percentiles(df: DataFrame, group: list[str], value: str, qs: list[float],
-                      width: int = 1000) -> DataFrame:
+                      widths: tuple[int, ...] = WIDTHS) -> DataFrame:
     """One row per group and q: columns group..., ``q``, ``pct`` (a value of
     the column).  ``value`` must be an integral column; NULL group keys form
-    a group of their own."""
-    v = F.col(value)
-    bucket = ((v - F.pmod(v, F.lit(width))) / width).cast("bigint")
-    coarse = df.groupBy(*group, bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_c"))
-    upto = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*group)
-    coarse = (coarse.withColumn("_cum", F.sum("_c").over(upto))
-              .withColumn("_n", F.sum("_c").over(whole)))
-    q_arr = F.array(*[F.lit(float(q)) for q in qs])
-    targets = (coarse.withColumn("q", F.explode(q_arr))
-               .withColumn("_rank", F.greatest(F.lit(1).cast("bigint"),
-                                               F.ceil(F.col("q") * F.col("_n")).cast("bigint")))
-               .where((F.col("_cum") - F.col("_c") < F.col("_rank")) & (F.col("_rank") <= F.col("_cum")))
-               .select(*group, "_b", "q", (F.col("_rank") - (F.col("_cum") - F.col("_c"))).alias("_within")))
-    inside = _null_safe_join(df.select(*group, v.alias("_v"), bucket.alias("_b")),
-                             targets.select(*group, "_b").distinct(), [*group, "_b"], "left_semi")
-    fine = inside.groupBy(*group, "_b", "_v").agg(F.count(F.lit(1)).alias("_fc"))
-    fine_upto = Window.partitionBy(*group, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    fine = fine.withColumn("_fcum", F.sum("_fc").over(fine_upto))
-    picked = _null_safe_join(fine, targets, [*group, "_b"])
-    picked = picked.where((F.col("_fcum") - F.col("_fc") < F.col("_within"))
-                          & (F.col("_within") <= F.col("_fcum")))
-    return picked.select(*group, "q", F.col("_v").alias("pct"))
+    a group of their own, NULL values do not count."""
+    v = F.col("_v")
+    counts = (df.where(F.col(value).isNotNull()).groupBy(*group, F.col(value).cast("bigint").alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_c")))
+    rank = F.greatest(F.lit(1).cast("bigint"), F.ceil(F.col("q") * F.col("_n")).cast("bigint"))
+    targets = (counts.groupBy(*group).agg(F.sum("_c").alias("_n"))
+               .withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in qs])))
+               .select(*group, "q", F.lit(0).cast("bigint").alias("_in"), rank.alias("_rank")))
+    outer = None
+    for width in widths:
+        inside = F.lit(0).cast("bigint") if outer is None else _bucket(v, outer)
+        upto = Window.partitionBy(*group, "_in").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+        buckets = (counts.groupBy(*group, inside.alias("_in"), _bucket(v, width).alias("_b")).agg(F.sum("_c").alias("_c"))
+                   .withColumn("_cum", F.sum("_c").over(upto)))
+        before = F.col("_cum") - F.col("_c")
+        targets = (_null_safe_join(buckets, targets, [*group, "_in"])
+                   .where((before < F.col("_rank")) & (F.col("_rank") <= F.col("_cum")))
+                   .select(*group, "q", F.col("_b").alias("_in"), (F.col("_rank") - before).alias("_rank")))
+        outer = width
+    return targets.select(*group, "q", F.col("_in").alias("pct"))
+
+
+def _bucket(v: Column, width: int) -> Column:
+    return floor_div(v, F.lit(width).cast("bigint"))
 
 
 def pivot_percentiles(pcts: DataFrame, group: list[str], names: dict[float, str]) -> DataFrame:
@@ -67,7 +65,3 @@ def pivot_percentiles(pcts: DataFrame, group: list[str], names: dict[float, str]
     aggs = [F.max(F.when(F.abs(F.col("q") - F.lit(q)) < 1e-12, F.col("pct"))).alias(n)
             for q, n in names.items()]
     return pcts.groupBy(*group).agg(*aggs)
-
-
-def rank_tolerance(n: int, share: float = 0.01) -> int:
-    return max(1, math.floor(share * n))

@@ -1,6 +1,6 @@
 """Reproducible window samples.
 
-``draws`` (the original rule): a window of n rows, ordered by (time, id),
+``draws``: a window of n rows, ordered by (time, id),
 makes ``k = floor(ratio * n)`` draws of positions ``H(seed, series, end, j) %
 n`` for ``j = 0..k-1``; the rows at the distinct drawn positions form the
 sample.  Positions need each row's rank within its window.  Ranking every

@@ -58,19 +58,6 @@ def _merge(acc, x):
     return F.when(acc["n"] == 0, first).otherwise(merged)
 
 
-def pooled_baseline(history: DataFrame, group: list[str]) -> DataFrame:
-    """global_n, global_mean and global_m2 per window end from its history."""
-    entries = F.array_sort(F.collect_list(F.struct(
-        F.col(SOURCE_END).alias("end"), F.col("sample_n").alias("n"),
-        F.col("sample_mean").alias("mean"), F.col("sample_m2").alias("m2"))))
-    zero = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("mean"),
-                    F.lit(0.0).alias("m2"))
-    merged = (history.groupBy(*group, E).agg(entries.alias("_h"))
-              .withColumn("_p", F.aggregate("_h", zero, _merge)))
-    return merged.select(*group, E, F.col("_p.n").alias("global_n"),
-                         F.col("_p.mean").alias("global_mean"), F.col("_p.m2").alias("global_m2"))
-
-
 def window_and_baseline(local: DataFrame, group: list[str], p: Params) -> DataFrame:
     """Each window's own moments and its pooled baseline in one aggregation.
 

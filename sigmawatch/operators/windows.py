@@ -26,10 +26,6 @@ def window_ends(t: Column, p: Params) -> Column:
     return F.transform(F.sequence(lo, hi), lambda m: m * p.slide + p.size)
 
 
-def with_micros(df: DataFrame, ts_col: str = "ts") -> DataFrame:
-    return df.withColumn(T, F.unix_micros(F.col(ts_col)))
-
-
 def explode_windows(df: DataFrame, p: Params) -> DataFrame:
     """One row per input row and window containing it, with column ``_e``."""
     return df.withColumn(E, F.explode(window_ends(F.col(T), p)))
@@ -39,10 +35,6 @@ def to_ts(col: Column) -> Column:
     return F.timestamp_micros(col)
 
 
-def window_bounds(p: Params, end: str = E) -> list[Column]:
-    return [to_ts(F.col(end) - p.size).alias("window_start"), to_ts(F.col(end)).alias("window_end")]
-
-
 def draw_quota(n: Column, ratio: Column) -> Column:
     """k = floor(ratio * n), the product in double precision."""
     return F.floor(ratio * n.cast("double")).cast("bigint")

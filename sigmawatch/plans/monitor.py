@@ -143,9 +143,6 @@ class SigmaDetector:
         entries = stats.history_entries(local, self.group, self.p)
         return entries.join(local.select(*self.group, E), [*self.group, E], "left_semi")
 
-    def baseline(self, local: DataFrame) -> DataFrame:
-        return stats.pooled_baseline(stats.history_entries(local, self.group, self.p), self.group)
-
     def stats(self, rows: DataFrame) -> DataFrame:
         """Unrounded counts, means and deviations of every non-empty window."""
         return self.stats_of(self.local(rows))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,9 +58,3 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_subdir(spark: SparkSession, label: str) -> str:
     """A new, unique folder name below the shared folder for one run."""
     return f"{shared_dir(spark)}/sigmawatch/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` write below the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(shared_dir(spark), "rdd"))

@@ -56,7 +56,7 @@ def shifted_uniform_metric(spark: SparkSession, rows: int = 10_000_000,
                            start: datetime = DEFAULT_START, step_ms: float = 100.0,
                            low: int = 1, high: int = 10, seed: int = 42,
                            shift_after_s: float = 30.0, factor: float = 10.0) -> DataFrame:
-    """The original demo input: a uniform metric that jumps by ``factor`` for
+    """The demo input: a uniform metric that jumps by ``factor`` for
     good ``shift_after_s`` seconds after the start."""
     from datetime import timedelta
     base = uniform_metric(spark, rows, start, step_ms, low, high, seed)

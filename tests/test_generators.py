@@ -32,10 +32,12 @@ def test_bernoulli_rate(spark):
     assert 0.08 < rate < 0.12
 
 
-def test_rows_do_not_depend_on_partitioning(spark):
-    a = synthetic.uniform_metric(spark, rows=5_000, seed=7).collect()
-    b = synthetic.uniform_metric(spark, rows=5_000, seed=7).repartition(3).orderBy("event_id").collect()
-    assert sorted(a) == b
+def test_rows_do_not_depend_on_partitioning(spark, monkeypatch):
+    whole = synthetic.uniform_metric(spark, rows=5_000, seed=7)
+    monkeypatch.setattr(synthetic, "ROWS_PER_PARTITION", 90)
+    split = synthetic.uniform_metric(spark, rows=5_000, seed=7)
+    assert split.rdd.getNumPartitions() > whole.rdd.getNumPartitions()
+    assert sorted(whole.collect()) == sorted(split.collect())
 
 
 def test_cadence_and_shift(spark):
