@@ -6,8 +6,13 @@ rows.  Reading the table keeps, for each key, the version that wins: the row
 with the largest ``order`` columns (for readings: arrival time, then
 reading_id) or, by default, the one from the latest batch.  The choice is an
 aggregation (``max_by``) with map-side partial reduction, so a hot key costs
-no more than a cold one.  ``compact_to`` folds all batches into one
-batch of a new table folder.
+no more than a cold one.
+
+With ``compact_every``, every so many batches the current rows are written to
+``base/batch=<id>/``, and reads start from the newest complete base.  A read then
+opens at most that many batches, however long the table has been kept.  Folders
+that a base has replaced are never read again and can be removed by whoever
+owns the table.
 """
 
 from __future__ import annotations
@@ -15,21 +20,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sigmawatch.session import folder_entries
+
 BATCH = "batch"
 
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: list[str],
-                 order: list[str] | None = None, schema=None):
+                 order: list[str] | None = None, schema=None, compact_every: int | None = None):
         self.spark, self.path, self.keys = spark, path.rstrip("/"), list(keys)
         self.order = list(order) if order else None
-        self.schema = schema
+        self.schema, self.compact_every = schema, compact_every
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Merge one batch of rows; rerunning the same batch is a no-op."""
         if self.schema is None:
             self.schema = rows.schema
         rows.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={int(batch_id)}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            # Starts from an older base, so that a batch that runs again can write its base again.
+            self._current(self.folders(before=batch_id)).write.mode("overwrite").parquet(f"{self.path}/base/{BATCH}={int(batch_id)}")
 
     def merge_batches(self, rows: DataFrame) -> None:
         """Merge rows of several batches at once; the ``batch`` column names
@@ -39,25 +49,37 @@ class KeyedTable:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH).parquet(self.path))
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
+    def folders(self, before: int | None = None) -> list[str]:
+        """The folders a read opens: the newest complete base (older than batch
+        ``before``, if given) and the batches after it."""
+        def ids(path: str) -> list[int]:
+            return sorted(int(name.split("=")[1]) for name in folder_entries(self.spark, path) if name.startswith(f"{BATCH}="))
 
-    def read(self) -> DataFrame:
-        log = self._log()
-        if log is None:
-            if self.schema is None:
-                raise FileNotFoundError(self.path)
-            return self.spark.createDataFrame([], self.schema)
+        bases = [i for i in ids(f"{self.path}/base") if before is None or i < before] if self.compact_every else []
+        while bases and "_SUCCESS" not in folder_entries(self.spark, f"{self.path}/base/{BATCH}={bases[-1]}"):
+            bases.pop()
+        start = [f"{self.path}/base/{BATCH}={bases[-1]}"] if bases else []
+        return start + [f"{self.path}/{BATCH}={i}" for i in ids(self.path) if not bases or i > bases[-1]]
+
+    def _current(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read
+        bases = [f for f in folders if f.startswith(f"{self.path}/base/")]
+        parts = [reader.option("basePath", root).parquet(*found) for root, found in
+                 ((f"{self.path}/base", bases), (self.path, [f for f in folders if f not in bases])) if found]
+        log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         cols = [c for c in log.columns if c != BATCH]
         order = F.struct(*[F.col(c) for c in (self.order or [BATCH])])
         latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), order).alias("_row"))
         return latest.select("_row.*")
 
+    def read(self) -> DataFrame:
+        folders = self.folders()
+        if folders:
+            return self._current(folders)
+        if self.schema is None:
+            raise FileNotFoundError(self.path)
+        return self.spark.createDataFrame([], self.schema)
+
     def compact_to(self, path: str, batch_id: int = -1) -> "KeyedTable":
         """The current rows as one batch of a new table, which takes later merges.
         Its batch id is below all others, so every later batch wins over it."""

@@ -58,3 +58,11 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_subdir(spark: SparkSession, label: str) -> str:
     """A new, unique folder name below the shared folder for one run."""
     return f"{shared_dir(spark)}/sigmawatch/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def folder_entries(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path`` on any file system Spark reads;
+    none when it does not exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return [entry.getPath().getName() for entry in files.listStatus(folder)] if files.exists(folder) else []

@@ -2,8 +2,9 @@
 
 Every job takes the source folder, a work folder (below the cluster's shared
 checkpoint folder) holding its checkpoint and tables, and returns the
-resulting table once the available input is processed (``availableNow``);
-pass another ``trigger`` to run continuously.
+resulting table once the available input is processed.  Calling it again with
+the same folders goes on with what has arrived since.  To run until stopped, use
+``sigmawatch.streaming.service``.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from sigmawatch.plans.monitor import SigmaDetector
 from sigmawatch.plans.profiles import profile_params
 from sigmawatch.sources.catalog import series_settings
 from sigmawatch.sources.raw_values import split_lines
-from sigmawatch.sources.readings import finite, metric_reject_reason
-from sigmawatch.streaming.monitor import MonitorStream, run_to_end, start_stream
+from sigmawatch.sources.readings import metric_reject_reason, valid_metric
+from sigmawatch.streaming.monitor import COMPACT_EVERY, MonitorStream, run_to_end, start_stream
 from sigmawatch.streaming.store import BatchMarks
 
 FOUR_DAYS_S = 4 * 86_400
@@ -40,12 +41,6 @@ def file_stream(spark: SparkSession, folder: str, schema: str | StructType,
             .option("recursiveFileLookup", "true").option("maxFileAge", "3650d").parquet(folder))
 
 
-def valid_metric(rows: DataFrame) -> DataFrame:
-    """Row-level validation of gauge readings, usable on a stream."""
-    ok = F.col("ts").isNotNull() & F.col("value").isNotNull() & finite(F.col("value"))
-    return rows.where(ok).select("reading_id", "series_id", "ts", "value", "ingest_ts")
-
-
 def valid_flags_as_metric(rows: DataFrame) -> DataFrame:
     return (rows.where(F.col("flag").isin(0, 1))
             .select("reading_id", "series_id", "ts", F.col("flag").cast("double").alias("value"),
@@ -53,8 +48,7 @@ def valid_flags_as_metric(rows: DataFrame) -> DataFrame:
 
 
 # -- ingest -----------------------------------------------------------------------
-def metric_ingest_stream(spark: SparkSession, source: str, work_dir: str,
-                         trigger: dict | None = None):
+def metric_ingest_stream(spark: SparkSession, source: str, work_dir: str):
     """Validate readings as they arrive: clean rows and rejects, each
     reading_id once even when a copy arrives in a later batch.
 
@@ -62,8 +56,8 @@ def metric_ingest_stream(spark: SparkSession, source: str, work_dir: str,
     the first one and no reading is dropped however late it arrives.  Returns
     (clean, quarantine).
     """
-    clean = KeyedTable(spark, f"{work_dir}/clean", ["reading_id"])
-    rejects = KeyedTable(spark, f"{work_dir}/quarantine", ["reading_id"])
+    clean = KeyedTable(spark, f"{work_dir}/clean", ["reading_id"], compact_every=COMPACT_EVERY)
+    rejects = KeyedTable(spark, f"{work_dir}/quarantine", ["reading_id"], compact_every=COMPACT_EVERY)
     rows = file_stream(spark, source, METRIC_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -74,16 +68,15 @@ def metric_ingest_stream(spark: SparkSession, source: str, work_dir: str,
                       .select("reading_id", "series_id", "ts", "ingest_ts", "reason"), batch_id)
         tagged.unpersist()
 
-    run_to_end(start_stream(rows, handle, f"{work_dir}/checkpoint", trigger))
+    run_to_end(start_stream(rows, handle, f"{work_dir}/checkpoint"))
     return clean.read(), rejects.read()
 
 
-def raw_values_stream_ingest(spark: SparkSession, source: str, catalog: DataFrame, work_dir: str,
-                             trigger: dict | None = None):
+def raw_values_stream_ingest(spark: SparkSession, source: str, catalog: DataFrame, work_dir: str):
     """Parse text lines as upload batches arrive, with the catalog as a fixed
     lookup.  Returns (readings, rejects)."""
-    parsed = KeyedTable(spark, f"{work_dir}/readings", ["line_id"])
-    rejects = KeyedTable(spark, f"{work_dir}/rejects", ["line_id"])
+    parsed = KeyedTable(spark, f"{work_dir}/readings", ["line_id"], compact_every=COMPACT_EVERY)
+    rejects = KeyedTable(spark, f"{work_dir}/rejects", ["line_id"], compact_every=COMPACT_EVERY)
     names = catalog.select("series_name", "series_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -94,27 +87,25 @@ def raw_values_stream_ingest(spark: SparkSession, source: str, catalog: DataFram
         batch.unpersist()
 
     run_to_end(start_stream(file_stream(spark, source, RAW_SCHEMA), handle,
-                            f"{work_dir}/checkpoint", trigger))
+                            f"{work_dir}/checkpoint"))
     return parsed.read(), rejects.read()
 
 
-def latest_readings_stream(spark: SparkSession, source: str, work_dir: str,
-                           trigger: dict | None = None) -> DataFrame:
+def latest_readings_stream(spark: SparkSession, source: str, work_dir: str) -> DataFrame:
     """Keep the current value per (series_id, ts) as readings and
     corrections arrive; later arrivals win, then larger reading_id."""
     table = KeyedTable(spark, f"{work_dir}/latest", ["series_id", "ts"],
-                       order=["ingest_ts", "reading_id"])
+                       order=["ingest_ts", "reading_id"], compact_every=COMPACT_EVERY)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.merge(latest_readings(batch.dropDuplicates(["reading_id"])), batch_id)
 
     stream = valid_metric(file_stream(spark, source, METRIC_SCHEMA))
-    run_to_end(start_stream(stream, handle, f"{work_dir}/checkpoint", trigger))
+    run_to_end(start_stream(stream, handle, f"{work_dir}/checkpoint"))
     return table.read()
 
 
-def late_readings_stream(spark: SparkSession, source: str, work_dir: str, lateness_s: float = 300,
-                         trigger: dict | None = None) -> DataFrame:
+def late_readings_stream(spark: SparkSession, source: str, work_dir: str, lateness_s: float = 300) -> DataFrame:
     """Readings that arrive behind the stream's event-time watermark (the
     largest event time of earlier batches minus the lateness): the rows a
     watermarked detector ignores."""
@@ -136,7 +127,7 @@ def late_readings_stream(spark: SparkSession, source: str, work_dir: str, latene
         late.merge(rows, batch_id)
 
     stream = valid_metric(file_stream(spark, source, METRIC_SCHEMA))
-    run_to_end(start_stream(stream, handle, f"{work_dir}/checkpoint", trigger))
+    run_to_end(start_stream(stream, handle, f"{work_dir}/checkpoint"))
     try:
         return late.read()
     except FileNotFoundError:
@@ -146,35 +137,31 @@ def late_readings_stream(spark: SparkSession, source: str, work_dir: str, latene
 
 # -- monitors ----------------------------------------------------------------------
 def sigma_monitor_stream(spark: SparkSession, source: str, work_dir: str,
-                         config: DetectorConfig = HOURLY, lateness_s: float = FOUR_DAYS_S,
-                         trigger: dict | None = None) -> DataFrame:
+                         config: DetectorConfig = HOURLY, lateness_s: float = FOUR_DAYS_S) -> DataFrame:
     """The per-series monitor kept current as readings arrive."""
     job = MonitorStream(spark, work_dir, SigmaDetector(config), valid_metric, lateness_s)
-    return job.run(file_stream(spark, source, METRIC_SCHEMA), trigger)
+    return job.run(file_stream(spark, source, METRIC_SCHEMA))
 
 
 def flag_monitor_stream(spark: SparkSession, source: str, work_dir: str,
-                        config: DetectorConfig = HOURLY, lateness_s: float = FOUR_DAYS_S,
-                        trigger: dict | None = None) -> DataFrame:
+                        config: DetectorConfig = HOURLY, lateness_s: float = FOUR_DAYS_S) -> DataFrame:
     """The indicator-rate monitor kept current as flag readings arrive."""
     job = MonitorStream(spark, work_dir, SigmaDetector(config), valid_flags_as_metric, lateness_s)
-    return job.run(file_stream(spark, source, FLAG_SCHEMA), trigger)
+    return job.run(file_stream(spark, source, FLAG_SCHEMA))
 
 
 def sigma_monitor_append_stream(spark: SparkSession, source: str, work_dir: str,
-                                config: DetectorConfig = HOURLY, lateness_s: float = 3600,
-                                trigger: dict | None = None) -> DataFrame:
+                                config: DetectorConfig = HOURLY, lateness_s: float = 3600) -> DataFrame:
     """Each window's final result, emitted once when the watermark passes its
     end; readings later than the lateness are dropped."""
     job = MonitorStream(spark, work_dir, SigmaDetector(config), valid_metric, lateness_s,
                         emit_closed_only=True)
-    job.run(file_stream(spark, source, METRIC_SCHEMA), trigger)
+    job.run(file_stream(spark, source, METRIC_SCHEMA))
     return job.closed_results()
 
 
 def monitor_two_sinks_stream(spark: SparkSession, source: str, work_dir: str,
-                             config: DetectorConfig = HOURLY, lateness_s: float = FOUR_DAYS_S,
-                             trigger: dict | None = None):
+                             config: DetectorConfig = HOURLY, lateness_s: float = FOUR_DAYS_S):
     """Statistics lines and alert lines from one computation per batch.
 
     Both sinks are keyed tables merged by batch id, so a repeated batch
@@ -182,8 +169,8 @@ def monitor_two_sinks_stream(spark: SparkSession, source: str, work_dir: str,
     recomputation is merged into the alert sink as a row without a line and
     drops out of it.  Returns (statistics sink, alert sink).
     """
-    stats_sink = KeyedTable(spark, f"{work_dir}/stats_lines", ["series_id", "window_end"])
-    alert_sink = KeyedTable(spark, f"{work_dir}/alert_lines", ["series_id", "window_end"])
+    stats_sink = KeyedTable(spark, f"{work_dir}/stats_lines", ["series_id", "window_end"], compact_every=COMPACT_EVERY)
+    alert_sink = KeyedTable(spark, f"{work_dir}/alert_lines", ["series_id", "window_end"], compact_every=COMPACT_EVERY)
     job = MonitorStream(spark, work_dir, SigmaDetector(config), valid_metric, lateness_s)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -196,14 +183,13 @@ def monitor_two_sinks_stream(spark: SparkSession, source: str, work_dir: str,
                          batch_id)
         results.unpersist()
 
-    run_to_end(start_stream(job.stream(file_stream(spark, source, METRIC_SCHEMA)), handle,
-                            job.checkpoint, trigger))
+    run_to_end(start_stream(job.stream(file_stream(spark, source, METRIC_SCHEMA)), handle, job.checkpoint))
     alerts = alert_sink.read().where(F.col("line").isNotNull())
     return stats_sink.read(), alerts
 
 
 def arrival_time_monitor_stream(spark: SparkSession, source: str, work_dir: str,
-                                config: DetectorConfig = HOURLY, trigger: dict | None = None) -> DataFrame:
+                                config: DetectorConfig = HOURLY) -> DataFrame:
     """The monitor on processing time: each reading is stamped with the clock
     when its micro-batch runs, and windows follow that stamp."""
 
@@ -211,19 +197,18 @@ def arrival_time_monitor_stream(spark: SparkSession, source: str, work_dir: str,
         return valid_metric(rows).withColumn("arrival_ts", F.current_timestamp())
 
     det = SigmaDetector(config, ts_col="arrival_ts")
-    job = MonitorStream(spark, work_dir, det, stamp, lateness_s=0, time_col="arrival_ts")
-    return job.run(file_stream(spark, source, METRIC_SCHEMA), trigger)
+    job = MonitorStream(spark, work_dir, det, stamp, FOUR_DAYS_S, time_col="arrival_ts")
+    return job.run(file_stream(spark, source, METRIC_SCHEMA))
 
 
 def profile_monitor_stream(spark: SparkSession, source: str, catalog: DataFrame,
-                           profiles: DataFrame, work_dir: str, lateness_s: float = FOUR_DAYS_S,
-                           trigger: dict | None = None) -> DataFrame:
+                           profiles: DataFrame, work_dir: str, lateness_s: float = FOUR_DAYS_S) -> DataFrame:
     """Every catalog gauge series under its own profile, kept current."""
     settings = series_settings(catalog, profiles).persist()
     det = SigmaDetector(keys=["series_id"], params=profile_params(), extra_keys=["profile_id"])
     job = MonitorStream(spark, work_dir, det, valid_metric, lateness_s, settings=settings)
     try:
-        return job.run(file_stream(spark, source, METRIC_SCHEMA), trigger)
+        return job.run(file_stream(spark, source, METRIC_SCHEMA))
     finally:
         settings.unpersist()
 
@@ -231,7 +216,7 @@ def profile_monitor_stream(spark: SparkSession, source: str, catalog: DataFrame,
 def shift_backtest_stream(spark: SparkSession, source: str, work_dir: str, series_id: int = 101,
                           onset: datetime = datetime(2026, 2, 5, tzinfo=timezone.utc),
                           factor: float = 10.0, config: DetectorConfig = HOURLY,
-                          lateness_s: float = FOUR_DAYS_S, trigger: dict | None = None) -> DataFrame:
+                          lateness_s: float = FOUR_DAYS_S) -> DataFrame:
     """Replay one series with a level shift injected, through the live monitor."""
 
     def shifted(rows: DataFrame) -> DataFrame:
@@ -240,4 +225,4 @@ def shift_backtest_stream(spark: SparkSession, source: str, work_dir: str, serie
         return clean.withColumn("value", value.otherwise(F.col("value")))
 
     job = MonitorStream(spark, work_dir, SigmaDetector(config), shifted, lateness_s)
-    return job.run(file_stream(spark, source, METRIC_SCHEMA), trigger)
+    return job.run(file_stream(spark, source, METRIC_SCHEMA))

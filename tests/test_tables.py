@@ -35,3 +35,16 @@ def test_latest_reading_wins_whatever_the_batching(spark):
         t.merge(latest_readings(spark.createDataFrame(part, schema)), b)
     assert sorted(map(tuple, t.read().select(*[c.split()[0] for c in schema.split(", ")]).collect())) == whole
     assert [r for r in whole if r[0] == 1][0][2] == 2.0
+
+
+def test_reads_open_a_bounded_number_of_folders(spark):
+    path = _path(spark, "bounded")
+    table = KeyedTable(spark, path, ["k"], compact_every=4)
+    want = {}
+    for batch in [*range(8), 7, *range(8, 11)]:  # batch 7 runs twice
+        rows = [(k, batch) for k in range(batch % 3, 6, 2)]
+        want |= dict(rows)
+        table.merge(spark.createDataFrame(rows, "k long, v long").coalesce(1), batch)
+        assert len(table.folders()) <= 5
+        assert {r.k: r.v for r in table.read().collect()} == want
+    assert {r.k: r.v for r in KeyedTable(spark, path, ["k"], compact_every=4).read().collect()} == want
