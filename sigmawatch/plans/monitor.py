@@ -7,10 +7,9 @@ rounded, scored and optionally filtered to alerts.  No sample depends on an
 earlier result, so the plan needs no sequential state and runs the same on a
 full table, a time range or one micro-batch's affected windows.
 
-Every shuffle is keyed by the series *and* a time unit (tick, window, or
-window and drawn position), so a hot series is spread over many tasks; the
-window-level tables (one row per series and window) are orders of magnitude
-smaller than the readings.
+Readings are shuffled by the series *and* a time unit (tick, window, or window
+and drawn position), so a hot series is spread over many tasks.  Window tables
+have one row per series and window.
 """
 
 from __future__ import annotations

@@ -4,8 +4,8 @@ import os
 
 import pytest
 
+from compare import diff, duckdb_result
 from sigmawatch import jobs
-from sigmawatch.compare import diff, duckdb_result
 from sigmawatch.reference_sql import oracle_queries
 
 CORE = ["metric_ingest", "reading_quarantine", "flag_ingest", "raw_values_parse",
