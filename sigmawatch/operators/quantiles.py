@@ -6,7 +6,7 @@ Sorting each group (a window function or ``percentile_disc``) would put a
 hot group -- say a third of all rows -- into one task or one aggregation
 buffer.  Instead the values (integers, e.g. microseconds) are counted, and each
 target rank is followed down through ever finer buckets: a level sorts only
-the buckets inside one bucket of the level above, a thousand at most.
+the buckets inside one bucket of the level above, a few thousand at most.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from sigmawatch.operators.params import floor_div
 
-#: Bucket widths from coarse to exact; in microseconds the first is a quarter of an hour.
-WIDTHS = (10 ** 9, 10 ** 6, 10 ** 3, 1)
+#: Bucket widths from coarse to exact, each a multiple of the next; in microseconds the first is 41 seconds.
+WIDTHS = (6400 ** 2, 6400, 1)
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner"):
