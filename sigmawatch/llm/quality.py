@@ -2,9 +2,11 @@
 
 Each text is reduced to a few counts.  Texts that pass the base checks give a vector of
 transformed statistics.  For every language and source, the minimum covariance
-determinant estimate finds the centre and spread of the tightest three quarters: start
-from medians, keep the nearest part, take its mean and covariance, measure all again,
-and repeat.  A document is kept if its squared Mahalanobis distance is within a limit; fewer
+determinant estimate finds the centre and spread of the tightest half: start from a centre,
+keep the nearest half, take its mean and covariance, measure all again, and repeat until the
+determinant stops falling.  The medians and a few documents serve as starts, and the smallest
+determinant wins, so junk does not shift the estimate while it is the smaller part of a
+group.  A document is kept if its squared Mahalanobis distance is within a limit; fewer
 than one in a million normal vectors of four statistics pass the default.
 
 Spreads have a floor per statistic.  It keeps the estimate regular where most texts agree
@@ -19,6 +21,7 @@ A document alone in its group is its centre and is kept if the base checks pass.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +33,11 @@ NOT_SYMBOLS = r"[^#*$%&|<>]+"
 WINDOW = 8
 #: Share of a group that the robust estimate rests on, and what its covariance must be scaled by
 #: to fit a normal distribution of four statistics.
-CORE, CONSISTENCY = 0.75, 1.49
+CORE, CONSISTENCY = 0.5, 2.109
+#: Documents per group that serve as starts, besides the medians.
+START_DOCUMENTS = 5
+#: A determinant (as the logarithm of its root) that falls by less than this has stopped falling.
+LEAST_FALL = 1e-3
 #: Parts that each group is dealt to when it meets its estimate, so a large group is never one task.
 SALTS = 32
 #: Each statistic and its least spread.
@@ -85,9 +92,10 @@ def _vectors(counts: DataFrame) -> DataFrame:
 
 
 def _estimate(rows: DataFrame) -> DataFrame:
-    """Per group the mean and the lower triangular root of the covariance of ``rows``."""
+    """Per group and start the mean and the lower triangular root of the covariance of ``rows``, the
+    logarithm ``spread`` of the root's determinant, and the spread ``before``."""
     names = list(STATISTICS)
-    out = rows.groupBy("group").agg(*[F.avg(a).alias(f"mean_{a}") for a in names], *[
+    out = rows.groupBy("group", "start").agg(F.first("before").alias("before"), *[F.avg(a).alias(f"mean_{a}") for a in names], *[
         F.covar_pop(a, b).alias(f"cov_{i}{j}") for i, a in enumerate(names) for j, b in enumerate(names[:i + 1])])
     for i, a in enumerate(names):
         for j in range(i + 1):
@@ -95,36 +103,48 @@ def _estimate(rows: DataFrame) -> DataFrame:
             # The floor is added to the variances, so every root on the diagonal is at least the floor.
             root = F.sqrt(F.greatest(value, F.lit(0.0)) + STATISTICS[a] ** 2) if i == j else value / F.col(f"root_{j}{j}")
             out = out.withColumn(f"root_{i}{j}", root)
-    return out.drop(*[f"cov_{i}{j}" for i in range(len(names)) for j in range(i + 1)])
+    spread = sum((F.log(f"root_{i}{i}") for i in range(len(names))), F.lit(0.0))
+    return out.withColumn("spread", spread).drop(*[f"cov_{i}{j}" for i in range(len(names)) for j in range(i + 1)])
 
 
 def _measured(rows: DataFrame, estimate: DataFrame) -> DataFrame:
-    """``rows`` with their squared ``distance`` from the estimate of their group."""
+    """``rows`` with their squared ``distance`` from each estimate of their group, its ``start`` and its spread as ``before``."""
     solved: list[Column] = []
     for i, a in enumerate(STATISTICS):
         rest = F.col(a) - F.col(f"mean_{a}") - sum((F.col(f"root_{i}{k}") * z for k, z in enumerate(solved)), F.lit(0.0))
         solved.append(rest / F.col(f"root_{i}{i}"))
-    extra = [c for c in estimate.columns if c != "group"]
-    return _met(rows, estimate).withColumn("distance", sum((z * z for z in solved), F.lit(0.0))).drop(*extra)
+    return _met(rows, estimate.drop("before")).select(
+        *rows.columns, "start", F.col("spread").alias("before"), sum((z * z for z in solved), F.lit(0.0)).alias("distance"))
 
 
-def _met(rows: DataFrame, by_group: DataFrame) -> DataFrame:
-    """``rows`` with the row of their group in ``by_group``."""
+def _met(rows: DataFrame, by_group: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` with the rows of their group, and of equal ``keys``, in ``by_group``."""
     dealt = by_group.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return rows.join(dealt, ["group", "salt"])
+    return rows.join(dealt, ["group", "salt", *keys])
 
 
-def robust_estimate(rows: DataFrame, steps: int = 3) -> DataFrame:
+def _starts(rows: DataFrame) -> DataFrame:
+    """Estimates to start from: centres at each group's medians and at a few of its documents, spreads at the floor."""
+    here = F.struct(*[F.col(a).cast("double").alias(a) for a in STATISTICS])
+    medians = F.struct(*[F.percentile_approx(F.col(a).cast("double"), 0.5, 1000).alias(a) for a in STATISTICS])
+    documents = [F.min_by(here, F.struct(F.xxhash64("doc_id", F.lit(i)), here)) for i in range(START_DOCUMENTS)]
+    centres = rows.groupBy("group").agg(F.array(medians, *documents).alias("centres")).select("group", F.posexplode("centres").alias("start", "centre"))
+    return centres.select("group", "start", F.lit(None).cast("double").alias("before"), *[F.col(f"centre.{a}").alias(f"mean_{a}") for a in STATISTICS], *[
+        F.lit(floor if i == j else 0.0).alias(f"root_{i}{j}") for i, floor in enumerate(STATISTICS.values()) for j in range(i + 1)],
+        F.lit(float("inf")).alias("spread"))
+
+
+def robust_estimate(rows: DataFrame) -> DataFrame:
     """The minimum covariance determinant estimate of each ``group``."""
-    medians = rows.groupBy("group").agg(*[F.percentile_approx(a, 0.5, 1000).alias(f"mean_{a}") for a in STATISTICS])
-    start = medians.withColumns({f"root_{i}{j}": F.lit(floor if i == j else 0.0)
-                                 for i, floor in enumerate(STATISTICS.values()) for j in range(i + 1)})
-    estimate = staged(start, "quality-centres")
-    for _ in range(steps):
-        measured = _measured(rows, estimate)
-        cut = staged(measured.groupBy("group").agg(F.percentile_approx("distance", CORE, 1000).alias("cut")), "quality-cuts")
-        estimate = staged(_estimate(_met(measured, cut).where("distance <= cut")), "quality-centres")
-    return estimate
+    falling, found = staged(_starts(rows), "quality-centres"), []
+    while not found or not falling.isEmpty():
+        measured = _measured(rows, falling)
+        cut = measured.groupBy("group", "start").agg(F.percentile_approx("distance", CORE, 1000).alias("cut"))
+        found.append(staged(_estimate(_met(measured, cut, "start").where("distance <= cut")), "quality-centres"))
+        falling = found[-1].where(F.col("spread") < F.col("before") - LEAST_FALL)
+    every = reduce(DataFrame.unionByName, found)
+    best = every.groupBy("group").agg(F.min_by(F.struct(*[c for c in every.columns if c != "group"]), F.struct("spread", "start")).alias("best"))
+    return staged(best.select("group", "best.*"), "quality-centres")
 
 
 def judge(docs: DataFrame, limit: float = 37.0, **columns: str) -> DataFrame:

@@ -33,6 +33,15 @@ def test_quality_rejects_outliers_only(spark):
     assert {i for i, kept in got.items() if not kept} == {i for i, *_ in junk}
 
 
+@pytest.mark.parametrize("n_junk", [30, 50])
+def test_quality_rejects_junk_that_is_a_large_part_of_its_group(spark, n_junk):
+    clean = [(i, " ".join(f"word{(i * 7 + k * k) % 997}" for k in range(60 + i)), "en", "s") for i in range(60)]
+    # Made-up junk, all of one kind.
+    junk = [(900 + i, " ".join(f"w{k}###%%%" for k in range(80 + i)), "en", "s") for i in range(n_junk)]
+    got = {r.doc_id: r.kept for r in quality.judge(documents(spark, clean + junk)).collect()}
+    assert {i for i, kept in got.items() if not kept} == {i for i, *_ in junk}
+
+
 def test_languages_are_learnt_and_odd_texts_are_undetermined(spark):
     words = {"aa": ["the", "and", "thing", "other"], "bb": ["und", "nicht", "schön", "auch"], "cc": ["que", "los", "niño", "está"]}
     rows = [(i, " ".join(words[lang][(i + k * k) % 4] for k in range(12)), lang if i % 5 else None, "s") for i in range(90) for lang in [list(words)[i % 3]]]
