@@ -25,8 +25,14 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the language found in the text; documents with no language go."""
-    found = language_id.identify(docs, language_id.train(docs)).where(F.col("lang_pred") != language_id.UNKNOWN)
+    """Set ``lang`` to the language found in the text; documents with no language go.
+
+    If no labelled document teaches a language, all documents with letters stay, with ``lang`` null.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.lit(None).cast("string")).select(*COLUMNS)
+    found = language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN)
     return found.withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 
