@@ -6,11 +6,12 @@ determinant estimate finds the centre and spread of the tightest half: start fro
 keep the nearest half, take its mean and covariance, measure all again, and repeat until the
 determinant stops falling.  The medians and a few documents serve as starts, and the smallest
 determinant wins, so junk does not shift the estimate while it is the smaller part of a
-group.  A document is kept if its squared Mahalanobis distance is within a limit; fewer
-than one in a million normal vectors of four statistics pass the default.
+group.  A document is kept if its squared Mahalanobis distance is within a limit; one in
+10,000 normal vectors of four statistics is beyond the default.
 
-Spreads have a floor per statistic.  It keeps the estimate regular where most texts agree
-exactly, and it says how far a text must differ before it counts as odd at all.
+Spreads have a floor per statistic, the noise of measuring a short text.  It keeps the estimate
+regular where most texts agree exactly.  The bars of tables and the marks of lists, headings and
+quotes are markup, neither words nor symbols to the statistics.
 
 Everything is DataFrame expressions: texts are read once, and the steps run on the table of counts.
 
@@ -30,6 +31,8 @@ from sigmawatch.llm.staging import staged
 
 SPACE = r"[\x20\x09-\x0D]+"
 NOT_SYMBOLS = r"[^#*$%&|<>]+"
+#: Bars that stand alone, and marks of lists, quotes and headings at the start of a line.
+MARKUP = r"(?m)(?<![^ \t\n])\|(?![^ \t\r\n])|^[ \t]*(?:[*>]|#{1,6})(?=[ \t])"
 WINDOW = 8
 #: Share of a group that the robust estimate rests on, and what its covariance must be scaled by
 #: to fit a normal distribution of four statistics.
@@ -40,8 +43,11 @@ START_DOCUMENTS = 5
 LEAST_FALL = 1e-3
 #: Parts that each group is dealt to when it meets its estimate, so a large group is never one task.
 SALTS = 32
-#: Each statistic and its least spread.
-STATISTICS = {"word_length": 0.75, "symbols": 0.6, "repeated": 0.06, "copied_lines": 0.1}
+#: Each statistic and its least spread: how far the mean length of 60 words varies by chance, one symbol
+#: in 20 words, a few words of a repeated phrase in 100, and one copied line in ten.
+STATISTICS = {"word_length": 0.3, "symbols": 0.4, "repeated": 0.03, "copied_lines": 0.05}
+#: The 0.9999 quantile of the chi-square distribution with one degree of freedom per statistic.
+LIMIT = 23.51
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -75,20 +81,22 @@ def text_counts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lan
             .select("doc_id", "lang", "source", F.size("words").cast("long").alias("n_words"),
                     F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
                     F.length(F.regexp_replace("text", NOT_SYMBOLS, "")).cast("long").alias("n_symbols"),
+                    F.length(F.regexp_replace(F.regexp_replace("text", MARKUP, ""), NOT_SYMBOLS, "")).cast("long").alias("n_odd_symbols"),
                     F.size("lines").alias("n_lines"),
                     (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
                     _repeated_words(F.col("words")).cast("long").alias("n_repeat_words")))
 
 
 def _vectors(counts: DataFrame) -> DataFrame:
-    words = F.col("n_words")
+    words, markup = F.col("n_words"), F.col("n_symbols") - F.col("n_odd_symbols")
+    # Constants in the divisors keep one event in a short text from weighing like many in a long one.
     return counts.withColumns({
         "group": F.concat(F.coalesce("lang", F.lit("\1")), F.lit("\0"), F.coalesce("source", F.lit("\1"))),
         "salt": F.pmod(F.xxhash64("doc_id", "word_chars"), F.lit(SALTS)).cast("int"),
-        "word_length": F.col("word_chars") / words,
-        "symbols": F.log1p(20 * F.col("n_symbols") / words),
-        "repeated": F.col("n_repeat_words") / words,
-        "copied_lines": F.col("n_dup_lines") / F.col("n_lines")})
+        "word_length": (F.col("word_chars") - markup) / F.greatest(words - markup, F.lit(1)),
+        "symbols": F.log1p(20 * F.col("n_odd_symbols") / (words + 20)),
+        "repeated": F.col("n_repeat_words") / (words + 100),
+        "copied_lines": F.col("n_dup_lines") / (F.col("n_lines") + 10)})
 
 
 def _estimate(rows: DataFrame) -> DataFrame:
@@ -147,11 +155,11 @@ def robust_estimate(rows: DataFrame) -> DataFrame:
     return staged(best.select("group", "best.*"), "quality-centres")
 
 
-def judge(docs: DataFrame, limit: float = 37.0, **columns: str) -> DataFrame:
+def judge(docs: DataFrame, limit: float = LIMIT, **columns: str) -> DataFrame:
     """Per document its counts, ``base_failed``, the squared ``distance`` (null if the base checks failed) and ``kept``."""
     counts = staged(text_counts(docs, **columns).withColumn(
         "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))), "text-counts")
     passed = _vectors(counts.where(~F.col("base_failed")))
     judged = _measured(passed, robust_estimate(passed)).select(*counts.columns, "distance")
     failed = counts.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
-    return judged.unionByName(failed).withColumn("kept", F.coalesce(F.col("distance") <= limit, F.lit(False)))
+    return judged.unionByName(failed).drop("n_odd_symbols").withColumn("kept", F.coalesce(F.col("distance") <= limit, F.lit(False)))

@@ -42,6 +42,19 @@ def test_quality_rejects_junk_that_is_a_large_part_of_its_group(spark, n_junk):
     assert {i for i, kept in got.items() if not kept} == {i for i, *_ in junk}
 
 
+def test_quality_keeps_tables_and_lists_but_not_sprinkled_symbols(spark):
+    prose = [(i, " ".join(f"word{(i * 7 + k * k) % 997}" for k in range(60 + i)), "en", "s") for i in range(60)]
+    cells = [f"name{100 + k} | town{100 + k} | {1000 + k}" for k in range(20)]
+    marked = [(800, "\n".join(cells), "en", "s"), (801, "\n".join(f"| {c} |" for c in cells), "en", "s"),
+              (802, "\n".join(f"* item{k} number{k}" for k in range(30)), "en", "s"), (803, "# Heading\n" + prose[3][1] + "\n> quoted words", "en", "s")]
+    # Made-up junk: a symbol in every other word, and long texts with a quarter of repeated words.
+    junk = [(900 + i, " ".join(f"word{i + k}" + "$" * (k % 2) for k in range(100)), "en", "s") for i in range(3)]
+    junk += [(910, " ".join(f"word{k if k < 900 else k % 100}" for k in range(1100)), "en", "s")]
+    got = {r.doc_id: (r.kept, r.base_failed) for r in quality.judge(documents(spark, prose + marked + junk)).collect()}
+    assert {i for i, (kept, _) in got.items() if not kept} == {i for i, *_ in junk}
+    assert not any(failed for _, failed in got.values())
+
+
 def test_languages_are_learnt_and_odd_texts_are_undetermined(spark):
     words = {"aa": ["the", "and", "thing", "other"], "bb": ["und", "nicht", "schön", "auch"], "cc": ["que", "los", "niño", "está"]}
     rows = [(i, " ".join(words[lang][(i + k * k) % 4] for k in range(12)), lang if i % 5 else None, "s") for i in range(90) for lang in [list(words)[i % 3]]]
