@@ -1,7 +1,8 @@
 """URL filters: all wildcard rules at once on a bit-parallel automaton.
 
 Each rule is a glob over the canonical URL, ``.host/path``.  ``*`` stands for any characters
-but a slash, ``**`` for any characters.  All rules' characters are packed into one row
+but a slash, ``**`` for any characters.  For unnamed rules an empty path is ``/``, the host ends in
+a dot and its hyphens are dots, so one glob finds a word anywhere in a host.  All rules' characters are packed into one row
 of 64-bit words, one bit per place in a rule.  Reading a character moves every rule
 on at once: shift all bits by one, keep those whose rule has that character there, and keep
 the places that wait at a wildcard.  A rule fits if its last bit is set at the end.
@@ -39,10 +40,19 @@ def site_rule(name: str, verdict: str) -> Rule:
     return Rule(f"*.{name}**", verdict, name)
 
 
-#: Hosts named for advertising, link farms and drug spam.
+#: Words that hosts of each kind are named for.
+SPAM_WORDS = {
+    "betting": ("bet", "bets", "betting", "bookmaker", "casino", "gambling", "jackpot", "poker", "roulette", "slots", "sportsbook"),
+    "adult": ("adult", "camgirls", "escort", "escorts", "hentai", "milf", "nudes", "porn", "porno", "sexcam", "xxx"),
+    "drugs": ("cialis", "levitra", "pills", "steroids", "tramadol", "viagra", "xanax"),
+    "adverts": ("ads", "adserver", "adservice", "advert", "adverts", "banners", "clickbank", "doubleclick", "popads", "popunder", "tracker"),
+    "link farms": ("backlink", "backlinks", "linkfarm", "link.farm", "seo.links", "spam"),
+}
+#: Longer names that hold such a word and mean something else.
+HARMLESS = ("adult.care", "adult.education", "adult.learning", "adult.literacy", "adult.school")
 SPAM_GLOBS = (
-    Rule("*.spam*/**", "block"), Rule("*.ads-*/**", "block"), Rule("*.ads.*/**", "block"), Rule("*-pills.*/**", "block"),
-    Rule("*.casino*/**", "block"), Rule("*.tracker.*/**", "block"),
+    Rule("*.spam*/**", "block"), Rule("*.casino*/**", "block"), *[Rule(f"*.{w}.*/**", "block") for words in SPAM_WORDS.values() for w in words],
+    *[Rule(f"*.{w}.*/**", "allow") for w in HARMLESS],
 )
 
 
@@ -111,13 +121,14 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], page_id: str = "page_id
     Named rules go before unnamed ones.
     """
     ranked = sorted(rules, key=lambda r: (r.name is None, -len(r.name or r.glob)))
-    automaton = GlobAutomaton([r.glob for r in ranked])
+    named, unnamed = (GlobAutomaton([r.glob for r in ranked if (r.name is None) == general]) for general in (False, True))
     names, verdicts = [*[r.name for r in ranked], None], [*[r.verdict for r in ranked], default]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hosts, paths = batch.column(1).to_pylist(), batch.column(2).to_pylist()
-            fits = automaton.match([f".{h}{p}".encode("utf-8", "replace") for h, p in zip(hosts, paths, strict=True)])
+            fits = np.hstack([named.match([f".{h}{p}".encode("utf-8", "replace") for h, p in zip(hosts, paths, strict=True)]),
+                              unnamed.match([f".{h.replace('-', '.')}.{p or '/'}".encode("utf-8", "replace") for h, p in zip(hosts, paths, strict=True)])])
             first = np.where(fits.any(axis=1), fits.argmax(axis=1), len(ranked)) if ranked else np.zeros(len(hosts), int)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([names[i] for i in first], pa.string()),
                                               pa.array([verdicts[i] for i in first], pa.string())],

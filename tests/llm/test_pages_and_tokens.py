@@ -41,6 +41,16 @@ def test_automaton_matches_globs_over_several_words():
     assert got.tolist() == [[fnmatch.fnmatchcase(t, g) for g in globs] for t in texts]
 
 
+def test_general_url_rules_cover_each_kind_of_spam_and_empty_paths(spark):
+    # Made-up hosts.
+    bad = ["http://casino-x.com", "http://casino-x.com?ref=1", "https://free-bets.example.com/en/1", "http://blog.adult-x.example.net/", "http://a.xxx",
+           "http://cheap-pills.example.com#top", "http://m.ads-track.example.com", "http://my-link-farm.example.org/x"]
+    good = ["http://alphabet.example.com", "http://adult-education.example.org/bets", "http://example.org/casino/", "http://downloads.example.org", None]
+    rows = spark.createDataFrame(list(enumerate(bad + good)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.filter_urls(rows, url_filter.SPAM_GLOBS).collect()}
+    assert [got[i] for i in range(len(got))] == ["block"] * len(bad) + ["allow"] * len(good)
+
+
 def test_url_rules_and_parts(spark):
     urls = [None, "", "no scheme/x", "http://A.Example.NET/en/x?y", "https://net/", "http://x.net", "http://x.net?q=/en/", "http://mynet/", "a://b.org/fr/#x", "a://org/fr", "x://spam-farm.example.org/a://b.net/", "http://É.net/é"]
     rules = [url_filter.site_rule("net/", "block"), url_filter.site_rule("example.net/en/", "allow"), url_filter.site_rule("org/fr/", "allow"), *url_filter.SPAM_GLOBS]
