@@ -9,8 +9,8 @@ a lost executor or a restart never repeats more than one stage:
 4. benchmark decontamination removes documents that hold benchmark passages;
 5. tokenisation adds the token ids.
 
-All stages but the last return the columns of ``documents``.  Rows that share a ``doc_id`` are taken
-for one document from stage 3 on: they stay or go together.  Rows without an id always stay there.
+All stages but the last return the columns of ``documents``.  Stages 3 and 4 decide on each row by a
+key of its own, so rows with equal ids, or without one, are judged by their text like all others.
 """
 
 from __future__ import annotations
@@ -42,16 +42,26 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row_key``, written with them so that it stays the same in every read."""
+    return staged(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row_key")), "keyed-documents")
+
+
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_DISTANCE)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*COLUMNS)
+    rows = _keyed(docs)
+    # Ordered by id, rows without one last, so the smallest id of a group stays.
+    ordered = rows.select("text", F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key").alias("place"))
+    groups = simhash.near_duplicates(ordered, jobs.SHINGLE_WORDS, jobs.MAX_DISTANCE, doc_id="place")
+    copies = groups.where("doc_id.row_key <> component_id.row_key").select("doc_id.row_key")
+    return rows.join(copies, "row_key", "left_anti").select(*COLUMNS)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that hold a passage of a benchmark item."""
-    found = decontaminate.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), jobs.WINDOW_WORDS)
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*COLUMNS)
+    rows = _keyed(docs)
+    found = decontaminate.contamination(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), jobs.WINDOW_WORDS, doc_id="row_key")
+    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(*COLUMNS)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
