@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigmawatch.llm import (bpe, chat_format, decontaminate, html_extract, language_id, line_dedup, quality, simhash,
-                            url_filter, warc)
+                            token_counts, url_filter, warc)
 from sigmawatch.session import fresh_subdir
 
 SHINGLE_WORDS, MAX_DISTANCE = 4, 4
 WINDOW_WORDS = 10
+#: Documents of more tokens do not fit one training window.
+TOKEN_LIMIT = 512
 TOKENIZER = "byte_bpe_50k.json"
 #: Sites and site sections with a fixed verdict; the glob rules judge all others.
 SITE_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -97,6 +99,12 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it needs more than one training window."""
+    counts = token_counts.count_tokens(_table(spark, data_dir, "documents"), tokenizer(spark))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages as WARC files below the shared folder and list the records read back from them."""
     folder = fresh_subdir(spark, "archive")
