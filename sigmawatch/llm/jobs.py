@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigmawatch.llm import (bpe, chat_format, decontaminate, html_extract, language_id, line_dedup, quality, simhash,
-                            token_counts, url_filter, warc)
+                            token_counts, url_filter, warc, whitening)
+from sigmawatch.llm.staging import staged
 from sigmawatch.session import fresh_subdir
 
 SHINGLE_WORDS, MAX_DISTANCE = 4, 4
 WINDOW_WORDS = 10
 #: Documents of more tokens do not fit one training window.
 TOKEN_LIMIT = 512
+WHITENED = 32
 TOKENIZER = "byte_bpe_50k.json"
 #: Sites and site sections with a fixed verdict; the glob rules judge all others.
 SITE_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -111,3 +113,22 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = warc.write_archive(_table(spark, data_dir, "pages"), folder)
     return warc.read_archive(spark, folder, manifest, with_payload=False).select(
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def whitened_components(vectors: DataFrame) -> DataFrame:
+    """Every whole-number vector's whitened components, one row each, with what the whitening rests on.
+
+    ``deviation`` is the squared distance from the centre times the squared number of vectors, exact;
+    it is null where a BIGINT cannot hold it.
+    """
+    rows = staged(whitening.usable(vectors.select("vec_id", "embedding")), "vectors")
+    model = whitening.fit(rows, WHITENED)
+    places = sorted(rows.select(F.posexplode("embedding")).groupBy("pos").agg(F.sum("col"), F.count("*")).collect())
+    sums, n = [p[1] for p in places], places[0][2] if places else 0
+    from_centre = F.zip_with("embedding", F.lit(sums).cast("array<bigint>"), lambda x, total: F.lit(n).cast("long") * x - total)
+    squares = F.aggregate(from_centre, F.lit(0).cast("long"), lambda found, x: F.try_add(found, F.try_multiply(x, x)))
+    whitened = whitening.whiten(rows.select("vec_id", squares.alias("deviation"), "embedding"), model)
+    share = F.lit([float(v / model.total) for v in model.variances]).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(share, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
