@@ -341,16 +341,14 @@ def backfill_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_monitor_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result table after merging every arrival-hour batch of readings."""
-    table = incremental.incremental_merge(spark, _readings(spark, data_dir),
-                                          fresh_subdir(spark, "incremental_monitor"), HOURLY)
-    return table.read().select("series_id", *SCORED_COLUMNS)
+    monitor = incremental.incremental_merge(spark, _readings(spark, data_dir), fresh_subdir(spark, "incremental_monitor"), HOURLY)
+    return monitor.results()
 
 
 def latest_readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current value per series and event time after merging arrival days."""
-    table = incremental.upsert_latest_readings(spark, _readings(spark, data_dir),
-                                               fresh_subdir(spark, "latest_readings"))
-    return table.read()
+    tables = incremental.upsert_latest_readings(spark, _readings(spark, data_dir), fresh_subdir(spark, "latest_readings"))
+    return tables.read("latest")
 
 
 def compact_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,7 +356,7 @@ def compact_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     report per day what the compacted table keeps."""
     merged = incremental.upsert_latest_readings(spark, _readings(spark, data_dir), fresh_subdir(spark, "latest_readings"))
     compact = merged.compact_to(fresh_subdir(spark, "latest_readings_compact"))
-    return quality.compaction_summary(_clean(spark, data_dir), compact.read())
+    return quality.compaction_summary(_clean(spark, data_dir), compact.read("latest"))
 
 
 # -- data quality -------------------------------------------------------------------

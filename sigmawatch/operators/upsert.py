@@ -1,96 +1,152 @@
-"""Keyed tables updated by merges, on plain Parquet.
-
-A keyed table is a folder of merge batches, ``batch=<id>/``, each written
-with ``overwrite`` so that running a batch again replaces it with the same
-rows.  Reading the table keeps, for each key, the version that wins: the row
-with the largest ``order`` columns (for readings: arrival time, then
-reading_id) or, by default, the one from the latest batch.  The choice is an
-aggregation (``max_by``) with map-side partial reduction, so a hot key costs
-no more than a cold one.
-
-With ``compact_every``, every so many batches the current rows are written to
-``base/batch=<id>/``, and reads start from the newest complete base.  A read then
-opens at most that many batches, however long the table has been kept.  Folders
-that a base has replaced are never read again and can be removed by whoever
-owns the table.
+"""Result tables that change batch by batch, on plain Parquet.
+
+``DayTables`` keeps several tables in one folder.  Each is split by UTC day, and a batch
+rewrites only the days its rows fall on: the day's rows and the new ones are reduced to one row per
+key and written beside the old version.  A small commit file then names the current version
+of every day of every table.  So
+
+* readers see all tables as of the same batch, before or after it but never between;
+* a batch that fails half-way leaves what readers see untouched, and a committed batch that is run
+  again changes nothing;
+* at most two versions of a day are stored, however many batches touched it.  A third batch on the same
+  day takes the place of the older one, so a read should not last longer than two batches.
 """
 
 from __future__ import annotations
 
+import json
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sigmawatch.session import folder_entries
+from sigmawatch.session import folder_entries, write_small_file
 
-BATCH = "batch"
+DAY_US = 86_400_000_000
+DAY, VERSION = "day", "version"
 
 
+@dataclass(frozen=True)
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: list[str],
-                 order: list[str] | None = None, schema=None, compact_every: int | None = None):
-        self.spark, self.path, self.keys = spark, path.rstrip("/"), list(keys)
-        self.order = list(order) if order else None
-        self.schema, self.compact_every = schema, compact_every
-
-    def merge(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge one batch of rows; rerunning the same batch is a no-op."""
-        if self.schema is None:
-            self.schema = rows.schema
-        rows.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={int(batch_id)}")
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            # Starts from an older base, so that a batch that runs again can write its base again.
-            self._current(self.folders(before=batch_id)).write.mode("overwrite").parquet(f"{self.path}/base/{BATCH}={int(batch_id)}")
-
-    def merge_batches(self, rows: DataFrame) -> None:
-        """Merge rows of several batches at once; the ``batch`` column names
-        each row's batch, and only those batches' partitions are replaced."""
-        if self.schema is None:
-            self.schema = rows.drop(BATCH).schema
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH).parquet(self.path))
-
-    def folders(self, before: int | None = None) -> list[str]:
-        """The folders a read opens: the newest complete base (older than batch
-        ``before``, if given) and the batches after it."""
-        def ids(path: str) -> list[int]:
-            return sorted(int(name.split("=")[1]) for name in folder_entries(self.spark, path) if name.startswith(f"{BATCH}="))
-
-        bases = [i for i in ids(f"{self.path}/base") if before is None or i < before] if self.compact_every else []
-        while bases and "_SUCCESS" not in folder_entries(self.spark, f"{self.path}/base/{BATCH}={bases[-1]}"):
-            bases.pop()
-        start = [f"{self.path}/base/{BATCH}={bases[-1]}"] if bases else []
-        return start + [f"{self.path}/{BATCH}={i}" for i in ids(self.path) if not bases or i > bases[-1]]
-
-    def _current(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read
-        bases = [f for f in folders if f.startswith(f"{self.path}/base/")]
-        parts = [reader.option("basePath", root).parquet(*found) for root, found in
-                 ((f"{self.path}/base", bases), (self.path, [f for f in folders if f not in bases])) if found]
-        log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        cols = [c for c in log.columns if c != BATCH]
-        order = F.struct(*[F.col(c) for c in (self.order or [BATCH])])
-        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), order).alias("_row"))
-        return latest.select("_row.*")
-
-    def read(self) -> DataFrame:
-        folders = self.folders()
-        if folders:
-            return self._current(folders)
-        if self.schema is None:
-            raise FileNotFoundError(self.path)
-        return self.spark.createDataFrame([], self.schema)
-
-    def compact_to(self, path: str, batch_id: int = -1) -> "KeyedTable":
-        """The current rows as one batch of a new table, which takes later merges.
-        Its batch id is below all others, so every later batch wins over it."""
-        target = KeyedTable(self.spark, path, self.keys, self.order, self.schema)
-        target.merge(self.read(), batch_id)
-        return target
+    """One row per ``keys``.  ``time`` names the column whose day a row is stored under, which equal keys
+    share.  Of rows with equal keys the largest ``order`` columns win, or else the newer row.
+    ``schema`` may be a DDL string."""
+
+    schema: StructType | str
+    keys: tuple[str, ...]
+    time: str
+    order: tuple[str, ...] = ()
+
+
+def day_of(time: str):
+    """The UTC day of a timestamp or date column, counted from 1970; -1 where there is no time."""
+    return F.coalesce(F.floor(F.unix_micros(F.col(time).cast("timestamp")) / F.lit(DAY_US)).cast("bigint"), F.lit(-1).cast("bigint"))
 
 
 def latest_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """The row with the largest ``order`` columns for each key."""
-    cols = rows.columns
-    latest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*cols), F.struct(*[F.col(c) for c in order])).alias("_row"))
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), F.struct(*order)).alias("_row"))
     return latest.select("_row.*")
+
+
+class DayTables:
+    def __init__(self, spark: SparkSession, path: str, tables: dict[str, KeyedTable]):
+        self.spark, self.path = spark, path.rstrip("/")
+        self.tables: dict[str, KeyedTable] = {}
+        #: Versions written since the last commit by table and day; none where a day was emptied.
+        self._pending: dict[str, dict[str, int | None]] = {}
+        for name, table in tables.items():
+            self.add(name, table)
+        self._last: dict = {"batch": -1, "mark": None, "days": {}}
+
+    def add(self, name: str, table: KeyedTable) -> None:
+        schema = StructType.fromDDL(table.schema) if isinstance(table.schema, str) else table.schema
+        self.tables[name] = replace(table, schema=schema)
+        self._pending[name] = {}
+
+    # -- commits ----------------------------------------------------------------
+    def _commit(self) -> dict:
+        """The newest commit: its batch, its mark, and the version of each day by table."""
+        newest = max((int(name) for name in folder_entries(self.spark, f"{self.path}/commits") if name.isdigit()), default=-1)
+        if newest != self._last["batch"]:
+            self._last = json.loads(self.spark.read.text(f"{self.path}/commits/{newest}").first()[0])
+        return self._last
+
+    def committed(self, batch_id: int) -> bool:
+        """Whether the batch, or a later one, is already part of the tables."""
+        return batch_id <= self._commit()["batch"]
+
+    @property
+    def mark(self) -> int | dict | None:
+        """What the newest commit noted, for example how far event time had come."""
+        return self._commit()["mark"]
+
+    def commit(self, batch_id: int, mark: int | dict | None = None) -> None:
+        """Show readers everything merged since the last commit."""
+        before = self._commit()["days"]
+        days = {name: {d: v for d, v in (before.get(name, {}) | new).items() if v is not None} for name, new in self._pending.items()}
+        latest = {"batch": int(batch_id), "mark": mark, "days": days}
+        write_small_file(self.spark, f"{self.path}/commits/{int(batch_id)}", json.dumps(latest))
+        self._last = latest
+        emptied = [self._folder(name, d, v) for name, new in self._pending.items() for d, gone in new.items() if gone is None for v in (0, 1)]
+        for folder in emptied:
+            self.spark.range(0).write.mode("overwrite").parquet(folder)
+        self._pending = {name: {} for name in self.tables}
+
+    # -- writes -------------------------------------------------------------------
+    def merge(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table, in place of those with the same keys; visible after the next commit."""
+        table = self.tables[name]
+        rows = rows.select(*table.schema.names).withColumn(DAY, day_of(table.time)).persist()
+        days = [r[0] for r in rows.select(DAY).distinct().collect()]
+        if days:
+            old = self.read(name, days, merged=True).withColumn(DAY, day_of(table.time))
+            both = old.withColumn("_new", F.lit(False)).unionByName(rows.withColumn("_new", F.lit(True)))
+            self._write(name, latest_per_key(both, list(table.keys), [*table.order, "_new"]).drop("_new"), days)
+        rows.unpersist()
+
+    def replace(self, name: str, rows: DataFrame, days: list[int]) -> None:
+        """Let ``rows`` be all that a table holds on ``days``; visible after the next commit."""
+        rows = rows.select(*self.tables[name].schema.names).withColumn(DAY, day_of(self.tables[name].time)).persist()
+        filled = [r[0] for r in rows.select(DAY).distinct().collect()]
+        if filled:
+            self._write(name, rows, filled)
+        self._pending[name] |= {str(d): None for d in days if d not in filled}
+        rows.unpersist()
+
+    def _write(self, name: str, rows: DataFrame, days: list[int]) -> None:
+        current = self._commit()["days"].get(name, {})
+        versions = {d: 1 - current.get(str(d), 1) for d in days}
+        version = F.create_map(*[F.lit(int(x)).cast("bigint") for pair in versions.items() for x in pair])[F.col(DAY)]
+        (rows.withColumn(VERSION, version).hint("rebalance", DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(DAY, VERSION).parquet(f"{self.path}/{name}"))
+        self._pending[name] |= {str(d): v for d, v in versions.items()}
+
+    def compact_to(self, path: str) -> DayTables:
+        """The current rows as new tables in ``path``, without older versions; later merges go on there."""
+        target = DayTables(self.spark, path, self.tables)
+        for name in self.tables:
+            target.replace(name, self.read(name), self.days(name))
+        target.commit(self._commit()["batch"], self.mark)
+        return target
+
+    # -- reads ----------------------------------------------------------------------
+    def _folder(self, name: str, day: str, version: int) -> str:
+        return f"{self.path}/{name}/{DAY}={day}/{VERSION}={version}"
+
+    def _versions(self, name: str, merged: bool) -> dict[str, int | None]:
+        return self._commit()["days"].get(name, {}) | (self._pending[name] if merged else {})
+
+    def days(self, name: str, merged: bool = False) -> list[int]:
+        """The days on which a table has rows."""
+        return sorted(int(d) for d, version in self._versions(name, merged).items() if version is not None)
+
+    def read(self, name: str, days: list[int] | None = None, merged: bool = False) -> DataFrame:
+        """The table as of the newest commit, empty before the first; optionally only some days of it.
+        ``merged`` includes what was merged since, for further steps of the same batch."""
+        versions = self._versions(name, merged)
+        wanted = sorted(versions) if days is None else [str(d) for d in days]
+        folders = [self._folder(name, d, versions[d]) for d in wanted if versions.get(d) is not None]
+        schema = self.tables[name].schema
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)

@@ -60,9 +60,24 @@ def fresh_subdir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/sigmawatch/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _files(spark: SparkSession, path: str):
+    """A path and the file system it is on, whichever Spark reads it from."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at, at.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
 def folder_entries(spark: SparkSession, path: str) -> list[str]:
-    """Names of the files and folders in ``path`` on any file system Spark reads;
-    none when it does not exist."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    """Names of the files and folders in ``path``; none when it does not exist."""
+    folder, files = _files(spark, path)
     return [entry.getPath().getName() for entry in files.listStatus(folder)] if files.exists(folder) else []
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text so that readers see all of it or nothing."""
+    final, files = _files(spark, path)
+    part, _ = _files(spark, f"{path}.part")
+    out = files.create(part, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not files.rename(part, final):
+        raise FileExistsError(path)

@@ -17,21 +17,23 @@ from pyspark.sql.types import StructType
 
 from sigmawatch.config import HOURLY, DetectorConfig
 from sigmawatch.operators import reports
-from sigmawatch.operators.upsert import KeyedTable
-from sigmawatch.plans.incremental import latest_readings
+from sigmawatch.operators.upsert import DayTables, KeyedTable
+from sigmawatch.plans.incremental import LATEST, latest_readings
 from sigmawatch.plans.monitor import SigmaDetector
 from sigmawatch.plans.profiles import profile_params
 from sigmawatch.sources.catalog import series_settings
 from sigmawatch.sources.raw_values import split_lines
-from sigmawatch.sources.readings import metric_reject_reason, valid_metric
-from sigmawatch.streaming.monitor import COMPACT_EVERY, MonitorStream, run_to_end, start_stream
-from sigmawatch.streaming.store import BatchMarks
+from sigmawatch.sources.readings import metric_quarantine, valid_metric
+from sigmawatch.streaming.monitor import CLEAN_SCHEMA, CLOSED, MonitorStream, run_to_end, start_stream
+from sigmawatch.streaming.store import BatchStore
 
 FOUR_DAYS_S = 4 * 86_400
 METRIC_SCHEMA = ("reading_id bigint, series_id bigint, ts timestamp, value double, "
                  "ingest_ts timestamp, agent string")
 FLAG_SCHEMA = "reading_id bigint, series_id bigint, ts timestamp, flag int, ingest_ts timestamp"
 RAW_SCHEMA = "line_id bigint, batch_no int, series_name string, payload string"
+QUARANTINE_SCHEMA = "reading_id bigint, series_id bigint, ts timestamp, ingest_ts timestamp, reason string"
+LATE_SCHEMA = "reading_id bigint, series_id bigint, ts timestamp, ingest_ts timestamp, watermark timestamp, delay_s double"
 
 
 def file_stream(spark: SparkSession, folder: str, schema: str | StructType,
@@ -48,91 +50,83 @@ def valid_flags_as_metric(rows: DataFrame) -> DataFrame:
 
 
 # -- ingest -----------------------------------------------------------------------
+def quarantine_store(spark: SparkSession, path: str) -> BatchStore:
+    """Rejected readings by day of arrival, as many have no event time."""
+    return BatchStore(spark, path, StructType.fromDDL(QUARANTINE_SCHEMA), time="ingest_ts")
+
+
 def metric_ingest_stream(spark: SparkSession, source: str, work_dir: str):
     """Validate readings as they arrive: clean rows and rejects, each
-    reading_id once even when a copy arrives in a later batch.
-
-    Both tables are keyed by reading_id, so a later copy takes the place of
-    the first one and no reading is dropped however late it arrives.  Returns
-    (clean, quarantine).
+    reading_id once even when a copy arrives in a later batch, and no reading
+    dropped however late it arrives.  Returns (clean, quarantine).
     """
-    clean = KeyedTable(spark, f"{work_dir}/clean", ["reading_id"], compact_every=COMPACT_EVERY)
-    rejects = KeyedTable(spark, f"{work_dir}/quarantine", ["reading_id"], compact_every=COMPACT_EVERY)
-    rows = file_stream(spark, source, METRIC_SCHEMA)
+    clean = BatchStore(spark, f"{work_dir}/clean", StructType.fromDDL(CLEAN_SCHEMA))
+    rejects = quarantine_store(spark, f"{work_dir}/quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.dropDuplicates(["reading_id"]).withColumn("reason", metric_reject_reason()).persist()
-        clean.merge(tagged.where(F.col("reason").isNull())
-                    .select("reading_id", "series_id", "ts", "value", "ingest_ts"), batch_id)
-        rejects.merge(tagged.where(F.col("reason").isNotNull())
-                      .select("reading_id", "series_id", "ts", "ingest_ts", "reason"), batch_id)
-        tagged.unpersist()
-
-    run_to_end(start_stream(rows, handle, f"{work_dir}/checkpoint"))
+        batch = batch.persist()
+        clean.append(valid_metric(batch), batch_id)
+        rejects.append(metric_quarantine(batch), batch_id)
+        batch.unpersist()
+
+    run_to_end(start_stream(file_stream(spark, source, METRIC_SCHEMA), handle, f"{work_dir}/checkpoint"))
     return clean.read(), rejects.read()
 
 
 def raw_values_stream_ingest(spark: SparkSession, source: str, catalog: DataFrame, work_dir: str):
     """Parse text lines as upload batches arrive, with the catalog as a fixed
     lookup.  Returns (readings, rejects)."""
-    parsed = KeyedTable(spark, f"{work_dir}/readings", ["line_id"], compact_every=COMPACT_EVERY)
-    rejects = KeyedTable(spark, f"{work_dir}/rejects", ["line_id"], compact_every=COMPACT_EVERY)
     names = catalog.select("series_name", "series_id")
+    parsed, rejects = [BatchStore(spark, f"{work_dir}/{name}", rows.schema.add("no_time", "timestamp"), "line_id", "no_time")
+                       for name, rows in zip(("readings", "rejects"), split_lines(spark.createDataFrame([], RAW_SCHEMA), names), strict=True)]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        ok, bad = split_lines(batch, names)
-        parsed.merge(ok, batch_id)
-        rejects.merge(bad, batch_id)
+        for store, rows in zip((parsed, rejects), split_lines(batch, names), strict=True):
+            store.append(rows.withColumn("no_time", F.lit(None).cast("timestamp")), batch_id, copies=False)
         batch.unpersist()
 
     run_to_end(start_stream(file_stream(spark, source, RAW_SCHEMA), handle,
                             f"{work_dir}/checkpoint"))
-    return parsed.read(), rejects.read()
+    return parsed.read().drop("no_time"), rejects.read().drop("no_time")
 
 
 def latest_readings_stream(spark: SparkSession, source: str, work_dir: str) -> DataFrame:
     """Keep the current value per (series_id, ts) as readings and
     corrections arrive; later arrivals win, then larger reading_id."""
-    table = KeyedTable(spark, f"{work_dir}/latest", ["series_id", "ts"],
-                       order=["ingest_ts", "reading_id"], compact_every=COMPACT_EVERY)
+    tables = DayTables(spark, f"{work_dir}/tables", {"latest": LATEST})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(latest_readings(batch.dropDuplicates(["reading_id"])), batch_id)
+        if not tables.committed(batch_id):
+            tables.merge("latest", latest_readings(batch))
+            tables.commit(batch_id)
 
     stream = valid_metric(file_stream(spark, source, METRIC_SCHEMA))
     run_to_end(start_stream(stream, handle, f"{work_dir}/checkpoint"))
-    return table.read()
+    return tables.read("latest")
 
 
 def late_readings_stream(spark: SparkSession, source: str, work_dir: str, lateness_s: float = 300) -> DataFrame:
     """Readings that arrive behind the stream's event-time watermark (the
     largest event time of earlier batches minus the lateness): the rows a
     watermarked detector ignores."""
-    marks = BatchMarks(spark, f"{work_dir}/marks")
-    late = KeyedTable(spark, f"{work_dir}/late", ["reading_id"])
+    tables = DayTables(spark, f"{work_dir}/tables", {"late": KeyedTable(LATE_SCHEMA, ("reading_id",), "ts")})
     lateness_us = int(lateness_s * 1_000_000)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before = marks.max_upto(batch_id, inclusive=False)
-        marks.record(batch, batch_id)
-        if before is None:
+        if tables.committed(batch_id):
             return
-        mark = before - lateness_us
-        rows = (batch.dropDuplicates(["reading_id"])
-                .where(F.unix_micros("ts") < F.lit(mark))
-                .select("reading_id", "series_id", "ts", "ingest_ts",
-                        F.timestamp_micros(F.lit(mark)).alias("watermark"),
-                        ((F.unix_micros("ingest_ts") - F.unix_micros("ts")) / F.lit(1e6)).alias("delay_s")))
-        late.merge(rows, batch_id)
+        before, latest = tables.mark, batch.agg(F.max(F.unix_micros("ts"))).first()[0]
+        if before is not None:
+            mark = F.lit(before - lateness_us)
+            tables.merge("late", batch.dropDuplicates(["reading_id"]).where(F.unix_micros("ts") < mark).select(
+                "reading_id", "series_id", "ts", "ingest_ts", F.timestamp_micros(mark).alias("watermark"),
+                ((F.unix_micros("ingest_ts") - F.unix_micros("ts")) / F.lit(1e6)).alias("delay_s")))
+        tables.commit(batch_id, max((t for t in (before, latest) if t is not None), default=None))
 
     stream = valid_metric(file_stream(spark, source, METRIC_SCHEMA))
     run_to_end(start_stream(stream, handle, f"{work_dir}/checkpoint"))
-    try:
-        return late.read()
-    except FileNotFoundError:
-        return spark.createDataFrame([], "reading_id bigint, series_id bigint, ts timestamp, "
-                                         "ingest_ts timestamp, watermark timestamp, delay_s double")
+    return tables.read("late")
 
 
 # -- monitors ----------------------------------------------------------------------
@@ -155,37 +149,24 @@ def sigma_monitor_append_stream(spark: SparkSession, source: str, work_dir: str,
     """Each window's final result, emitted once when the watermark passes its
     end; readings later than the lateness are dropped."""
     job = MonitorStream(spark, work_dir, SigmaDetector(config), valid_metric, lateness_s,
-                        emit_closed_only=True)
+                        emit_closed=True)
     job.run(file_stream(spark, source, METRIC_SCHEMA))
-    return job.closed_results()
+    return job.tables.read(CLOSED)
 
 
 def monitor_two_sinks_stream(spark: SparkSession, source: str, work_dir: str,
                              config: DetectorConfig = HOURLY, lateness_s: float = FOUR_DAYS_S):
     """Statistics lines and alert lines from one computation per batch.
 
-    Both sinks are keyed tables merged by batch id, so a repeated batch
-    replaces its own lines.  A window that stops alerting after a later
-    recomputation is merged into the alert sink as a row without a line and
-    drops out of it.  Returns (statistics sink, alert sink).
+    Both sinks change in one commit, so readers see the lines of a batch in both or in neither.
+    A window that stops alerting after a later recomputation keeps a row without a line in the
+    alert sink.  Returns (statistics sink, alert sink).
     """
-    stats_sink = KeyedTable(spark, f"{work_dir}/stats_lines", ["series_id", "window_end"], compact_every=COMPACT_EVERY)
-    alert_sink = KeyedTable(spark, f"{work_dir}/alert_lines", ["series_id", "window_end"], compact_every=COMPACT_EVERY)
-    job = MonitorStream(spark, work_dir, SigmaDetector(config), valid_metric, lateness_s)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not job.process(batch, batch_id):
-            return
-        results = job.changed(batch_id).persist()
-        stats_sink.merge(reports.stats_report(results), batch_id)
-        alert_sink.merge(results.select("series_id", "window_end",
-                                        F.when(F.col("is_alert"), reports.alert_line()).alias("line")),
-                         batch_id)
-        results.unpersist()
-
-    run_to_end(start_stream(job.stream(file_stream(spark, source, METRIC_SCHEMA)), handle, job.checkpoint))
-    alerts = alert_sink.read().where(F.col("line").isNotNull())
-    return stats_sink.read(), alerts
+    alert_lines = lambda results: results.select("series_id", "window_end", F.when(F.col("is_alert"), reports.alert_line()).alias("line"))
+    job = MonitorStream(spark, work_dir, SigmaDetector(config), valid_metric, lateness_s,
+                        sinks={"stats_lines": reports.stats_report, "alert_lines": alert_lines})
+    job.run(file_stream(spark, source, METRIC_SCHEMA))
+    return job.tables.read("stats_lines"), job.tables.read("alert_lines").where(F.col("line").isNotNull())
 
 
 def arrival_time_monitor_stream(spark: SparkSession, source: str, work_dir: str,
@@ -197,7 +178,7 @@ def arrival_time_monitor_stream(spark: SparkSession, source: str, work_dir: str,
         return valid_metric(rows).withColumn("arrival_ts", F.current_timestamp())
 
     det = SigmaDetector(config, ts_col="arrival_ts")
-    job = MonitorStream(spark, work_dir, det, stamp, FOUR_DAYS_S, time_col="arrival_ts")
+    job = MonitorStream(spark, work_dir, det, stamp, FOUR_DAYS_S, schema=f"{CLEAN_SCHEMA}, arrival_ts timestamp")
     return job.run(file_stream(spark, source, METRIC_SCHEMA))
 
 

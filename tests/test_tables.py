@@ -1,26 +1,83 @@
-"""Keyed tables: merges, reruns and batching."""
+"""Tables that change batch by batch: merges, commits, reruns and stored size."""
 
+import os
 import uuid
 from datetime import datetime, timedelta
 
-from sigmawatch.operators.upsert import KeyedTable
-from sigmawatch.plans.incremental import latest_readings
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from sigmawatch.operators.upsert import DayTables, KeyedTable
+from sigmawatch.plans.incremental import LATEST, latest_readings
 from sigmawatch.session import shared_dir
+from sigmawatch.streaming.store import BatchStore
 
 T0 = datetime(2026, 2, 2)
+SCHEMA = "k long, day_at timestamp, v long"
+TABLE = KeyedTable(SCHEMA, ("k",), "day_at")
 
 
 def _path(spark, label):
     return f"{shared_dir(spark)}/tests/{label}-{uuid.uuid4().hex[:8]}"
 
 
-def test_rerun_of_a_batch_changes_nothing(spark):
-    t = KeyedTable(spark, _path(spark, "keyed"), ["k"])
-    t.merge(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), 1)
-    t.merge(spark.createDataFrame([(2, "c")], "k long, v string"), 2)
-    before = sorted(map(tuple, t.read().collect()))
-    t.merge(spark.createDataFrame([(2, "c")], "k long, v string"), 2)
-    assert sorted(map(tuple, t.read().collect())) == before == [(1, "a"), (2, "c")]
+def _rows(spark, pairs):
+    """Made-up rows; key k lies on day k // 10."""
+    return spark.createDataFrame([(k, T0 + timedelta(days=k // 10), v) for k, v in pairs], SCHEMA)
+
+
+def _held(tables, name="t"):
+    return {r.k: r.v for r in tables.read(name).collect()}
+
+
+def _size(path):
+    return sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(path.removeprefix("file:")) for f in files)
+
+
+def test_readers_see_committed_batches_of_all_tables(spark):
+    path = _path(spark, "days")
+    tables, reader = (DayTables(spark, path, {"t": TABLE, "u": TABLE}) for _ in range(2))
+    assert _held(reader) == {} and not reader.committed(0)
+    tables.merge("t", _rows(spark, [(1, 1), (12, 1)]))
+    tables.merge("u", _rows(spark, [(1, 1)]))
+    assert _held(reader) == _held(reader, "u") == {}
+    tables.commit(0, mark=7)
+    assert (_held(reader), _held(reader, "u"), reader.mark) == ({1: 1, 12: 1}, {1: 1}, 7)
+    tables.merge("t", _rows(spark, [(1, 2), (2, 2)]))
+    # A writer that stops here and starts again leaves no trace of the unfinished batch.
+    tables = DayTables(spark, path, {"t": TABLE, "u": TABLE})
+    assert _held(reader) == {1: 1, 12: 1} and tables.committed(0) and not tables.committed(1)
+    tables.merge("t", _rows(spark, [(1, 3)]))
+    tables.commit(1)
+    assert _held(reader) == {1: 3, 12: 1} and _held(reader, "u") == {1: 1}
+
+
+def test_stored_size_follows_the_rows_not_the_batches(spark):
+    path = _path(spark, "size")
+    tables = DayTables(spark, path, {"t": TABLE})
+    sizes = []
+    for batch in range(12):
+        tables.merge("t", _rows(spark, [(k, batch) for k in range(40)]))
+        tables.commit(batch)
+        sizes.append(_size(f"{path}/t"))
+    assert _held(tables) == dict.fromkeys(range(40), 11)
+    assert sizes[-1] <= 1.1 * sizes[1]
+    tables.replace("t", tables.read("t").where("k >= 10"), [15000, *tables.days("t")])
+    tables.commit(12)
+    assert sorted(_held(tables)) == [*range(10, 40)] and len(tables.days("t")) == 3
+    compact = tables.compact_to(_path(spark, "compact"))
+    assert _held(compact) == _held(tables) and _size(f"{compact.path}/t") < 0.6 * _size(f"{path}/t")
+
+
+def test_a_store_keeps_each_id_once_across_batches(spark):
+    store = BatchStore(spark, _path(spark, "store"), StructType.fromDDL(SCHEMA), "k", "day_at")
+    assert store.read().count() == 0
+    ids = lambda rows: sorted(r.k for r in rows.collect())
+    assert ids(store.append(_rows(spark, [(1, 1), (1, 1), (12, 1)]), 0)) == [1, 12]
+    for _ in range(2):  # the second run of a batch changes nothing
+        assert ids(store.append(_rows(spark, [(1, 1), (2, 1)]), 1)) == [2]
+    assert ids(store.read()) == [1, 2, 12] and ids(store.read(upto=0)) == [1, 12]
+    assert store.append(_rows(spark, [(3, 1)]).withColumn("day_at", F.lit(None).cast("timestamp")), 2).count() == 1
 
 
 def test_latest_reading_wins_whatever_the_batching(spark):
@@ -30,21 +87,9 @@ def test_latest_reading_wins_whatever_the_batching(spark):
             (2, T0, 4.0, 12, T0)]
     schema = "series_id long, ts timestamp, value double, reading_id long, ingest_ts timestamp"
     whole = sorted(map(tuple, latest_readings(spark.createDataFrame(rows, schema)).collect()))
-    t = KeyedTable(spark, _path(spark, "latest"), ["series_id", "ts"], order=["ingest_ts", "reading_id"])
+    t = DayTables(spark, _path(spark, "latest"), {"latest": LATEST})
     for b, part in enumerate([rows[1:2], rows[0:1] + rows[3:], rows[2:3]]):
-        t.merge(latest_readings(spark.createDataFrame(part, schema)), b)
-    assert sorted(map(tuple, t.read().select(*[c.split()[0] for c in schema.split(", ")]).collect())) == whole
+        t.merge("latest", latest_readings(spark.createDataFrame(part, schema)))
+        t.commit(b)
+    assert sorted(map(tuple, t.read("latest").select(*[c.split()[0] for c in schema.split(", ")]).collect())) == whole
     assert [r for r in whole if r[0] == 1][0][2] == 2.0
-
-
-def test_reads_open_a_bounded_number_of_folders(spark):
-    path = _path(spark, "bounded")
-    table = KeyedTable(spark, path, ["k"], compact_every=4)
-    want = {}
-    for batch in [*range(8), 7, *range(8, 11)]:  # batch 7 runs twice
-        rows = [(k, batch) for k in range(batch % 3, 6, 2)]
-        want |= dict(rows)
-        table.merge(spark.createDataFrame(rows, "k long, v long").coalesce(1), batch)
-        assert len(table.folders()) <= 5
-        assert {r.k: r.v for r in table.read().collect()} == want
-    assert {r.k: r.v for r in KeyedTable(spark, path, ["k"], compact_every=4).read().collect()} == want
