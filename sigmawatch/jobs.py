@@ -26,7 +26,7 @@ from sigmawatch.operators.sampling import ID
 from sigmawatch.operators.shift import inject_level_shift as _inject
 from sigmawatch.operators.stats import SOURCE_END
 from sigmawatch.operators.windows import E, to_ts
-from sigmawatch.plans import backtest, estimate, incremental, profiles, status
+from sigmawatch.plans import backtest, changeover, estimate, incidents, incremental, profiles, status
 from sigmawatch.plans.monitor import SCORED_COLUMNS, SigmaDetector
 from sigmawatch.session import fresh_subdir
 from sigmawatch.sources import catalog as cat
@@ -41,6 +41,8 @@ SINGLE_CONFIG = DetectorConfig(size_s=600, slide_s=300, ttl_s=1800)
 BACKFILL_START = datetime(2026, 2, 5, tzinfo=timezone.utc)
 BACKFILL_END = datetime(2026, 2, 6, tzinfo=timezone.utc)
 DEMO_ROWS = 10_000_000
+#: Alerts up to here teach the triage model, later ones are ranked.
+TRIAGE_SPLIT = datetime(2026, 2, 6, tzinfo=timezone.utc)
 
 
 # -- inputs -------------------------------------------------------------------
@@ -328,6 +330,34 @@ def window_mean_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate.window_mean_estimate(_clean(spark, data_dir), HOURLY)
 
 
+# -- incidents ------------------------------------------------------------------
+def incident_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each deployed detector profile caught of the logged incidents, how
+    fast, and how many of its alerts no incident explains."""
+    logged = read_table(spark, data_dir, "incidents")
+    return incidents.incident_scorecard(sigma_monitor_by_profile(spark, data_dir), _catalog(spark, data_dir), _profiles(spark, data_dir), logged)
+
+
+def alert_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts after the split, each with the learned probability that an
+    incident is behind it; the model is saved and read back."""
+    logged, folder = read_table(spark, data_dir, "incidents"), _out(spark, "alert_triage")
+    alerts = sinks.write_table(incidents.alert_features(exact_window_stats(spark, data_dir)), f"{folder}/alerts")
+    learned = incidents.learn_triage(alerts, logged, TRIAGE_SPLIT, f"{folder}/model")
+    later = incidents.label_alerts(alerts.where(F.col("window_end") > F.lit(TRIAGE_SPLIT)), logged)
+    ranked = incidents.rank_alerts(later, f"{folder}/model") if learned else later.withColumn("probability", F.lit(None).cast("double"))
+    return ranked.select("series_id", "window_end", "is_incident", "probability")
+
+
+def collector_changeover_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact monitor across the change from the old text collector to the
+    gauges; parsed lines without an event time go to a quarantine table."""
+    lines = raw.parse_lines(read_table(spark, data_dir, "raw_values"), _catalog(spark, data_dir))
+    timed = sinks.write_table(lines.join(read_table(spark, data_dir, "line_times"), "line_id", "left"), f"{_out(spark, 'changeover')}/lines")
+    sinks.write_table(timed.where("ts IS NULL").drop("ts"), _out(spark, "changeover-quarantine"))
+    return changeover.changeover_monitor(_clean(spark, data_dir), timed.where("ts IS NOT NULL"), HOURLY)
+
+
 # -- partial recomputation --------------------------------------------------------
 def backfill_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results for windows ending on 2026-02-05 (UTC), from only the readings
