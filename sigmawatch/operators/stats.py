@@ -19,7 +19,7 @@ the floating-point result does not depend on shuffle order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigmawatch.functions.numeric import sample_sd
@@ -58,6 +58,12 @@ def _merge(acc, x):
     return F.when(acc["n"] == 0, first).otherwise(merged)
 
 
+def pooled(history: Column) -> Column:
+    """Moments of all samples in an array of ``n``, ``mean`` and ``m2``, none of them empty."""
+    zero = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2"))
+    return F.aggregate(history, zero, _merge)
+
+
 def window_and_baseline(local: DataFrame, group: list[str], p: Params) -> DataFrame:
     """Each window's own moments and its pooled baseline in one aggregation.
 
@@ -84,10 +90,7 @@ def window_and_baseline(local: DataFrame, group: list[str], p: Params) -> DataFr
                    F.max(F.when(own, F.col("local_m2"))).alias("local_m2"),
                    F.array_sort(F.collect_list(entry)).alias("_h"))
                .where(F.col("_own") == 1))
-    zero = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("mean"),
-                    F.lit(0.0).alias("m2"))
-    pooled = grouped.withColumn("_p", F.aggregate("_h", zero, _merge))
-    return pooled.select(*group, E, "n_events", "local_n", "local_mean", "local_m2",
+    return grouped.withColumn("_p", pooled(F.col("_h"))).select(*group, E, "n_events", "local_n", "local_mean", "local_m2",
                          F.col("_p.n").alias("global_n"), F.col("_p.mean").alias("global_mean"),
                          F.col("_p.m2").alias("global_m2"))
 
