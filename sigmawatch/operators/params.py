@@ -30,6 +30,7 @@ class Params:
     digits: int = 4
     carry: list[str] = field(default_factory=list)
     block: int = 100_000  # draws generated per task-sized block
+    longest_history: int | None = None  # windows in a history, where all rows share it
 
     @staticmethod
     def of(config: DetectorConfig) -> "Params":
@@ -40,7 +41,7 @@ class Params:
                       ttl=_us(config.ttl_us), tick=_us(config.tick_us),
                       ratio=F.lit(float(config.ratio)), seed=_us(int(config.seed)),
                       threshold=F.lit(float(config.threshold)), sampling=config.sampling,
-                      digits=config.digits)
+                      digits=config.digits, longest_history=config.history_windows)
 
     @staticmethod
     def from_columns(size_us: str, slide_us: str, ttl_us: str, tick_us: str, ratio: str,

@@ -15,6 +15,10 @@ merged exactly with Chan, Golub and LeVeque's pairwise update::
 The merge runs over a list whose length is bounded by the settings (five
 entries at the defaults), never by the data, and is sorted by window end so
 the floating-point result does not depend on shuffle order.
+
+Long histories of short steps, such as a day in steps of 5 s, hold thousands of
+windows.  There samples are first pooled in blocks of 1, 2, 4, 8, ... windows, and a
+history is put together from the few blocks that cover it exactly.
 """
 
 from __future__ import annotations
@@ -23,10 +27,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigmawatch.functions.numeric import sample_sd
-from sigmawatch.operators.params import Params
+from sigmawatch.operators.params import Params, floor_div
 from sigmawatch.operators.windows import E
 
 SOURCE_END = "_pe"
+#: Histories of more windows are pooled from blocks.
+DIRECT_HISTORY = 32
 
 
 def sample_moments(sample: DataFrame, group: list[str], value: str = "value") -> DataFrame:
@@ -74,7 +80,65 @@ def window_and_baseline(local: DataFrame, group: list[str], p: Params) -> DataFr
     (empty windows emit nothing) and are dropped.  Compared with pooling
     separately and joining back, the window table is read once and shuffled
     once.
+
+    Long histories go through ``_from_blocks`` instead.
+    """
+    if p.longest_history is None:
+        long = p.history_windows > DIRECT_HISTORY
+        return _directly(local.where(~long), group, p).unionByName(_from_blocks(local.where(long), group, p))
+    return (_directly if p.longest_history <= DIRECT_HISTORY else _from_blocks)(local, group, p)
+
+
+def _with_baseline(windows: DataFrame, group: list[str], history: str) -> DataFrame:
+    """The windows with the pooled moments of their ``history`` array, whose entries start with their place."""
+    return windows.withColumn("_p", pooled(F.col(history))).select(
+        *group, E, "n_events", "local_n", "local_mean", "local_m2",
+        F.col("_p.n").alias("global_n"), F.col("_p.mean").alias("global_mean"), F.col("_p.m2").alias("global_m2"))
+
+
+def _covering(first: Column, last: Column, levels: Column) -> Column:
+    """The fewest blocks that hold exactly the windows ``first`` to ``last``: structs of ``level`` and ``block``.
+
+    Block b of level l holds the windows from b * 2**l on.  From the smallest blocks up, one is taken at an
+    end of the range wherever its neighbour in the next larger block lies outside.
     """
+    block = lambda level, b: F.array(F.struct(level.alias("level"), b.alias("block")))
+    none = F.array().cast("array<struct<level:int,block:bigint>>")
+
+    def up(found, level):
+        a, b = found["first"], found["last"]
+        left, right = (a <= b) & (F.pmod(a, F.lit(2)) == 1), (a <= b) & (F.pmod(b, F.lit(2)) == 0)
+        # A single block at both ends is taken once.
+        taken = F.concat(found["blocks"], F.when(left, block(level, a)).otherwise(none),
+                         F.when(right & ~(left & (a == b)), block(level, b)).otherwise(none))
+        a, b = a + left.cast("bigint"), b - right.cast("bigint")
+        # Halving can make an empty range look full again, but not this one.
+        return F.struct(F.when(a <= b, F.shiftright(a, 1)).otherwise(0).alias("first"), F.when(a <= b, F.shiftright(b, 1)).otherwise(-1).alias("last"),
+                        taken.alias("blocks"))
+
+    start = F.struct(first.alias("first"), last.alias("last"), none.alias("blocks"))
+    return F.aggregate(levels, start, up)["blocks"]
+
+
+def _from_blocks(local: DataFrame, group: list[str], p: Params) -> DataFrame:
+    """Baselines from pooled blocks: a window is copied once per block size, not once per later window."""
+    levels = F.sequence(F.lit(0), F.ceil(F.log2(p.history_windows.cast("double") + 1)).cast("int"))
+    placed = local.withColumn("_k", floor_div(F.col(E), p.slide))
+    entry = F.struct(F.col("_k").alias("place"), F.col("local_n").alias("n"), F.col("local_mean").alias("mean"), F.col("local_m2").alias("m2"))
+    blocks = (placed.where("local_n > 0").withColumn("_level", F.explode(levels))
+              .groupBy(*group, "_level", F.expr("shiftright(_k, _level)").alias("_block")).agg(F.array_sort(F.collect_list(entry)).alias("_h"))
+              .select(*group, "_level", "_block", F.struct("_block", pooled(F.col("_h")).alias("m")).alias("_b")))
+    wanted = placed.withColumn("_c", F.explode_outer(_covering(F.col("_k") - p.history_windows, F.col("_k") - 1, levels)))
+    wanted = wanted.withColumn("_level", F.col("_c.level")).withColumn("_block", F.col("_c.block")).drop("_c", "_k")
+    own = [E, "n_events", "local_n", "local_mean", "local_m2"]
+    held = F.when(F.col("_b").isNotNull(), F.struct((F.col("_block") * F.expr("shiftleft(1L, _level)")).alias("place"), "_b.m.n", "_b.m.mean", "_b.m.m2"))
+    found = (wanted.join(blocks, [*group, "_level", "_block"], "left")
+             .groupBy(*group, *own).agg(F.array_sort(F.collect_list(held)).alias("_h")))
+    return _with_baseline(found, group, "_h")
+
+
+def _directly(local: DataFrame, group: list[str], p: Params) -> DataFrame:
+    """Baselines from windows sent to each later window that they serve."""
     steps = F.sequence(F.lit(0), F.when(F.col("local_n") > 0, p.history_windows.cast("int"))
                        .otherwise(F.lit(0)))
     spread = local.withColumn("_i", F.explode(steps))
@@ -90,9 +154,7 @@ def window_and_baseline(local: DataFrame, group: list[str], p: Params) -> DataFr
                    F.max(F.when(own, F.col("local_m2"))).alias("local_m2"),
                    F.array_sort(F.collect_list(entry)).alias("_h"))
                .where(F.col("_own") == 1))
-    return grouped.withColumn("_p", pooled(F.col("_h"))).select(*group, E, "n_events", "local_n", "local_mean", "local_m2",
-                         F.col("_p.n").alias("global_n"), F.col("_p.mean").alias("global_mean"),
-                         F.col("_p.m2").alias("global_m2"))
+    return _with_baseline(grouped, group, "_h")
 
 
 def finish_stats(joined: DataFrame, group: list[str]) -> DataFrame:
