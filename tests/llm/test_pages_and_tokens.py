@@ -5,6 +5,7 @@ import fnmatch
 import hashlib
 import os
 import random
+import time
 
 import plain
 import pytest
@@ -27,6 +28,26 @@ def test_main_text(page, text):
     assert html_extract.main_texts([page]) == [text]
 
 
+@pytest.mark.parametrize("page, text", [
+    # Inside an article a list of links goes, and a single link between paragraphs stays.
+    (f"<main><ul><li><a href=1>One</a><li><a href=2>Two</a><li><a href=3>Three</a></ul><p>{PARAGRAPH}</p></main>", PARAGRAPH),
+    (f"<article><p>{PARAGRAPH}</p><p><a href=x>A source</a></p><p>{PARAGRAPH}</p></article>", f"{PARAGRAPH}\nA source\n{PARAGRAPH}"),
+    # A name that touches on boilerplate does not decide alone: text stays, links go.
+    (f"<article><div class='share-price-report'><p>{PARAGRAPH}</p></div></article>", PARAGRAPH),
+    (f"<article><p>{PARAGRAPH}</p><div class='share-price-links'><p><a>Up</a><p><a>Down</a></div></article>", PARAGRAPH),
+    (f"<article><p>{PARAGRAPH}</p><div class='share-buttons'><p>Tell your friends</p></div></article>", PARAGRAPH),
+])
+def test_text_and_links_decide_blocks(page, text):
+    assert html_extract.main_texts([page]) == [text]
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a '", "<a \">", "<div></span>", "<b title=it's>x</b>", "<!--", "<script>", "<"])
+def test_broken_markup_takes_time_in_proportion(piece):
+    started = time.process_time()
+    html_extract.main_texts([piece * (1_000_000 // len(piece))])
+    assert time.process_time() - started < 20
+
+
 def test_extraction_keeps_one_row_per_page(spark):
     rows = [(1, "u", "<article><p>é x</p></article>"), (1, None, None), (2, "v", "<article><p>" + "long " * 50_000)]
     got = html_extract.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
