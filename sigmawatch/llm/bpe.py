@@ -32,8 +32,9 @@ NEVER = np.iinfo(np.int64).max
 #: A space at which a text cannot simply be cut, and those at which it can be if there are any.
 LOOSE_SPACE = regex.compile(r" (?:\s|\Z)|\A ")
 CUT = regex.compile(r"(?<=.) (?=\S)", regex.DOTALL)
-#: Chunks remembered by a worker; beyond it the memory starts afresh, which costs time only.
-MEMORY_CHUNKS = 500_000
+#: Bytes of chunks and their ids that a worker remembers, with what an entry costs besides; beyond it
+#: the memory starts afresh, which costs time only.
+MEMORY_BYTES, ENTRY_BYTES = 120_000_000, 200
 #: Texts are encoded in groups of about this many characters.
 GROUP_CHARS = 1 << 20
 
@@ -80,6 +81,7 @@ class BytePairCodec:
         order = np.argsort(keys, kind="stable")
         self.pair_keys, self.pair_ranks = np.append(keys[order], NEVER), np.append(order, NEVER)
         self.chunks: dict[str, bytes] = {}
+        self.remembered = 0
 
     def greedy(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Tokens by longest match from the left, for all words side by side, and how many each has.
@@ -202,7 +204,9 @@ class BytePairCodec:
         split = [WORD.findall(" " + c) for c in chunks]
         words = list({w for ws in split for w in ws})
         known = dict(zip(words, self.tokens([w.encode() for w in words]), strict=True)).__getitem__
-        self.chunks.update(zip(chunks, (b"".join(map(known, ws)) for ws in split), strict=True))
+        ids = [b"".join(map(known, ws)) for ws in split]
+        self.chunks.update(zip(chunks, ids, strict=True))
+        self.remembered += sum(4 * len(c) + len(i) + ENTRY_BYTES for c, i in zip(chunks, ids, strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers.
@@ -221,8 +225,8 @@ class BytePairCodec:
             head, *rest = part.split(" ") if not LOOSE_SPACE.search(part) else CUT.split(part)
             heads.append(head)
             rests.append(rest)
-        if len(self.chunks) > MEMORY_CHUNKS:
-            self.chunks = {}
+        if self.remembered > MEMORY_BYTES:
+            self.chunks, self.remembered = {}, 0
         if new := list({c for rest in rests for c in rest if c not in self.chunks}):
             self.learn(new)
         split = [WORD.findall(head) for head in heads]
