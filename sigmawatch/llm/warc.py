@@ -15,7 +15,7 @@ the others become revisits that refer to it and keep the payload's length and di
 The archive folder can be a path or a URI of any store that pyarrow opens.
 
 Defined results: a null page is an empty payload.  Rows that repeat an id and a payload play the same role.
-Rows with a null id are always stored in full.  Line breaks in a URL are percent-encoded.
+Rows with a null id are always stored in full, spread over the shards by their content.  Line breaks in a URL are percent-encoded.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ from sigmawatch.llm.staging import staged
 
 #: Payload bytes of a shard, and ids drawn for each to place the cuts.
 SHARD_BYTES, IDS_PER_SHARD = 32 << 20, 50
+#: The most ids that are ever drawn; archives beyond that many shards have larger ones.
+MOST_IDS = 1_000_000
 MANIFEST_TYPE = "file string, shard long, part int, records long, bytes long, sha256 string"
 RECORD_TYPE = "record_id string, url string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary"
 RECORD_SCHEMA = pa.schema([("record_id", pa.string()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()),
@@ -115,7 +117,7 @@ def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
 def _cuts(rows: DataFrame) -> np.ndarray:
     """The ids at which shards begin, after the first one."""
     total = rows.agg(F.sum(F.octet_length("html") + 1)).first()[0] or 0
-    shards = -(-total // SHARD_BYTES)
+    shards = min(-(-total // SHARD_BYTES), MOST_IDS // IDS_PER_SHARD)
     if shards < 2:
         return np.array([])
     drawn = rows.select("page_id").where("page_id is not null").orderBy(F.xxhash64("page_id"), "page_id").limit(int(shards) * IDS_PER_SHARD)
@@ -158,7 +160,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:0
     r, v = rows.alias("r"), staged(_revisits(rows, min_revisit_bytes), "revisits").alias("v")
     same = (F.col("r.page_id") == F.col("v.page_id")) & (F.sha2("r.html", 256) == F.col("v.same"))
     records = (r.join(v, same, "left")
-               .select(shard(F.col("r.page_id")).alias("shard"), F.col("r.page_id").alias("id"), "url", "html", "refers_to",
+               .select(F.when(F.col("r.page_id").isNull(), F.pmod(F.xxhash64("url", "html"), F.lit(len(cuts) + 1))).otherwise(shard(F.col("r.page_id"))).alias("shard"), F.col("r.page_id").alias("id"), "url", "html", "refers_to",
                        F.octet_length("html").cast("long").alias("size"))
                .repartition(4 * (len(cuts) + 1), "shard").sortWithinPartitions("shard", "id", "url", "html"))
     return staged(records.mapInArrow(run, MANIFEST_TYPE), "manifest")
