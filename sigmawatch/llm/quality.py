@@ -9,6 +9,9 @@ determinant wins, so junk does not shift the estimate while it is the smaller pa
 group.  A document is kept if its squared Mahalanobis distance is within a limit; one in
 10,000 normal vectors of four statistics is beyond the default.
 
+Too few documents say nothing about what is usual in a group.  Those of a small group are judged by
+the estimate of their whole language, and those of a small language by that of all documents.
+
 Spreads have a floor per statistic, the noise of measuring a short text.  It keeps the estimate
 regular where most texts agree exactly.  The bars of tables and the marks of lists, headings and
 quotes are markup, neither words nor symbols to the statistics.
@@ -16,7 +19,7 @@ quotes are markup, neither words nor symbols to the statistics.
 Everything is DataFrame expressions: texts are read once, and the steps run on the table of counts.
 
 Defined results: a null text has no words.  Null languages and sources are values of their own.
-A document alone in its group is its centre and is kept if the base checks pass.
+A document alone in the table is its own centre and is kept if the base checks pass.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ WINDOW = 8
 #: Share of a group that the robust estimate rests on, and what its covariance must be scaled by
 #: to fit a normal distribution of four statistics.
 CORE, CONSISTENCY = 0.5, 2.109
+#: Documents that a group's own estimate needs: ten for each statistic.
+LEAST_DOCUMENTS = 40
 #: Documents per group that serve as starts, besides the medians.
 START_DOCUMENTS = 5
 #: A determinant (as the logarithm of its root) that falls by less than this has stopped falling.
@@ -99,6 +104,18 @@ def _vectors(counts: DataFrame) -> DataFrame:
         "copied_lines": F.col("n_dup_lines") / (F.col("n_lines") + 10)})
 
 
+def _judging_groups(rows: DataFrame) -> DataFrame:
+    """For every ``group`` the group whose estimate ``judges`` it, and all those that it ``teaches``."""
+    sizes = rows.groupBy("group", F.coalesce("lang", F.lit("\1")).alias("lang")).agg(F.count("*").alias("n"))
+    langs = sizes.groupBy("lang").agg(F.sum("n").alias("n_lang"), F.min("n").alias("least"))
+    any_small = not langs.where(F.col("n_lang") < LEAST_DOCUMENTS).isEmpty()
+    large, large_lang = F.col("n") >= LEAST_DOCUMENTS, F.col("n_lang") >= LEAST_DOCUMENTS
+    language, everything = F.concat("lang", F.lit("\0\0")), F.lit("\0\0")
+    teaches = F.array(F.when(large, F.col("group")), F.when(large_lang & (F.col("least") < LEAST_DOCUMENTS), language), everything if any_small else F.lit(None))
+    return sizes.join(langs, "lang").select("group", F.when(large, F.col("group")).when(large_lang, language).otherwise(everything).alias("judges"),
+                                            F.array_compact(teaches).alias("teaches"))
+
+
 def _estimate(rows: DataFrame) -> DataFrame:
     """Per group and start the mean and the lower triangular root of the covariance of ``rows``, the
     logarithm ``spread`` of the root's determinant, and the spread ``before``."""
@@ -159,7 +176,9 @@ def judge(docs: DataFrame, limit: float = LIMIT, **columns: str) -> DataFrame:
     """Per document its counts, ``base_failed``, the squared ``distance`` (null if the base checks failed) and ``kept``."""
     counts = staged(text_counts(docs, **columns).withColumn(
         "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))), "text-counts")
-    passed = _vectors(counts.where(~F.col("base_failed")))
-    judged = _measured(passed, robust_estimate(passed)).select(*counts.columns, "distance")
+    vectors = _vectors(counts.where(~F.col("base_failed")))
+    passed = staged(_met(vectors, _judging_groups(vectors)), "text-vectors")
+    estimate = robust_estimate(passed.withColumn("group", F.explode("teaches")).drop("teaches", "judges"))
+    judged = _measured(passed.withColumn("group", F.col("judges")), estimate).select(*counts.columns, "distance")
     failed = counts.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
     return judged.unionByName(failed).drop("n_odd_symbols").withColumn("kept", F.coalesce(F.col("distance") <= limit, F.lit(False)))
