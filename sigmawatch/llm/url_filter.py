@@ -50,9 +50,14 @@ SPAM_WORDS = {
 }
 #: Longer names that hold such a word and mean something else.
 HARMLESS = ("adult.care", "adult.education", "adult.learning", "adult.literacy", "adult.school")
+#: Words that also start longer names of the kind.
+SPAM_STEMS = ("casino", "porn", "spam", "viagra")
+#: Sites that the words above misjudge, with their subdomains.
+KNOWN_SITES = {"adult-swim.com": "allow", "adultswim.com": "allow", "spamassassin.apache.org": "allow", "spamcop.net": "allow", "spamhaus.org": "allow",
+               "tracker.debian.org": "allow", "bet365.com": "block", "betfair.com": "block", "williamhill.com": "block", "xvideos.com": "block"}
 SPAM_GLOBS = (
-    Rule("*.spam*/**", "block"), Rule("*.casino*/**", "block"), *[Rule(f"*.{w}.*/**", "block") for words in SPAM_WORDS.values() for w in words],
-    *[Rule(f"*.{w}.*/**", "allow") for w in HARMLESS],
+    *[Rule(f"*.{stem}*/**", "block") for stem in SPAM_STEMS], *[Rule(f"*.{w}.*/**", "block") for words in SPAM_WORDS.values() for w in words],
+    *[Rule(f"*.{w}.*/**", "allow") for w in HARMLESS], *[Rule(f"*.{site.replace('-', '.')}./**", verdict) for site, verdict in KNOWN_SITES.items()],
 )
 
 

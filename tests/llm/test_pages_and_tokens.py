@@ -65,8 +65,8 @@ def test_automaton_matches_globs_over_several_words():
 def test_general_url_rules_cover_each_kind_of_spam_and_empty_paths(spark):
     # Made-up hosts.
     bad = ["http://casino-x.com", "http://casino-x.com?ref=1", "https://free-bets.example.com/en/1", "http://blog.adult-x.example.net/", "http://a.xxx",
-           "http://cheap-pills.example.com#top", "http://m.ads-track.example.com", "http://my-link-farm.example.org/x"]
-    good = ["http://alphabet.example.com", "http://adult-education.example.org/bets", "http://example.org/casino/", "http://downloads.example.org", None]
+           "http://pornhub.com/a", "http://www.bet365.com", "http://viagrashop.com", "http://cheap-pills.example.com#top", "http://m.ads-track.example.com", "http://my-link-farm.example.org/x"]
+    good = ["http://www.spamhaus.org/x", "http://spamassassin.apache.org", "http://tracker.debian.org/", "http://www.adult-swim.com", "http://alphabet.example.com", "http://adult-education.example.org/bets", "http://example.org/casino/", "http://downloads.example.org", None]
     rows = spark.createDataFrame(list(enumerate(bad + good)), "page_id long, url string")
     got = {r.page_id: r.verdict for r in url_filter.filter_urls(rows, url_filter.SPAM_GLOBS).collect()}
     assert [got[i] for i in range(len(got))] == ["block"] * len(bad) + ["allow"] * len(good)
