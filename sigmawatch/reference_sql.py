@@ -443,6 +443,37 @@ SELECT series_id, ts, value, reading_id, ingest_ts FROM (
   SELECT *, row_number() OVER (PARTITION BY series_id, ts ORDER BY ingest_ts DESC, reading_id DESC) AS rk
   FROM clean) WHERE rk = 1"""
 
+INCIDENT_SCORECARD_SQL = f"""WITH scored AS ({PROFILE_MONITOR_SQL}),
+met AS (SELECT s.*, i.incident_id, i.started_at FROM scored s JOIN incidents i ON i.series_id = s.series_id
+        AND s.window_end > i.started_at AND (i.ended_at IS NULL OR s.window_start < i.ended_at)),
+watched AS (SELECT series_id, profile_id FROM ({SERIES_PROFILE_ASSIGNMENT_SQL}) WHERE kind = 'gauge' AND status = 'ok'),
+first_alert AS (SELECT incident_id, min(window_end) AS caught_at FROM met WHERE is_alert GROUP BY 1),
+logged AS (SELECT w.profile_id, count(*) AS incidents, count(caught_at) AS caught,
+                  avg((epoch_us(caught_at) - epoch_us(i.started_at)) / 1e6) AS mean_delay_s
+           FROM incidents i LEFT JOIN watched w USING (series_id) LEFT JOIN first_alert USING (incident_id) GROUP BY 1),
+seen AS (SELECT profile_id, count(*) AS windows, count(*) FILTER (is_alert) AS alerts FROM scored GROUP BY 1),
+explained AS (SELECT profile_id, count(*) AS incident_windows, count(*) FILTER (is_alert) AS incident_alerts
+              FROM (SELECT DISTINCT profile_id, series_id, window_end, is_alert FROM met) GROUP BY 1)
+SELECT coalesce(l.profile_id, s.profile_id) AS profile_id, coalesce(incidents, 0) AS incidents, coalesce(caught, 0) AS caught, mean_delay_s,
+       coalesce(windows, 0) AS windows, coalesce(incident_windows, 0) AS incident_windows, coalesce(alerts, 0) AS alerts,
+       coalesce(incident_alerts, 0) AS incident_alerts
+FROM logged l FULL JOIN seen s ON l.profile_id = s.profile_id LEFT JOIN explained e ON e.profile_id = s.profile_id"""
+
+CHANGEOVER_MONITOR_SQL = _monitor(_source("FROM joint", mode="'all'"), CLEAN_READINGS_CTE + f""",
+parsed AS ({RAW_VALUES_PARSE_SQL}),
+first AS (SELECT series_id, min(ts) AS first_ts FROM clean GROUP BY 1),
+texts AS (SELECT p.line_id AS reading_id, p.series_id, t.ts, p.value FROM parsed p JOIN line_times t USING (line_id)
+          LEFT JOIN first f ON f.series_id = p.series_id WHERE t.ts IS NOT NULL AND (first_ts IS NULL OR t.ts < first_ts)),
+joint AS (SELECT reading_id, series_id, ts, value FROM clean UNION ALL SELECT * FROM texts)""") + f""",
+counted AS (SELECT k AS series_id, {_SCORED_COLS} FROM sc)
+SELECT c.*, (SELECT count(*) FROM texts t WHERE t.series_id = c.series_id AND t.ts >= c.window_start AND t.ts < c.window_end) AS text_events
+FROM counted c"""
+
+HOURLY_SUMMARIES_SQL = f"""WITH {CLEAN_READINGS_CTE}
+SELECT series_id, date_trunc('hour', ts) AS hour_start, count(*) AS readings, avg(value) AS mean_value,
+       CASE WHEN min(value) = max(value) THEN 0 ELSE var_pop(value) * count(*) END AS m2, min(value) AS min_value, max(value) AS max_value
+FROM clean WHERE ts < (SELECT date_trunc('hour', max(ts) - INTERVAL 3 DAY) FROM clean) GROUP BY 1, 2"""
+
 COMPACTION_SQL = f"""WITH {CLEAN_READINGS_CTE},
 latest AS ({LATEST_READINGS_SQL}),
 kept AS (SELECT CAST(ts AS DATE) AS day, count(*) AS current_rows, min(value) AS min_value, max(value) AS max_value
@@ -542,6 +573,9 @@ def oracle_queries() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
         "compact_latest_readings": COMPACTION_SQL,
+        "incident_scorecard": INCIDENT_SCORECARD_SQL,
+        "collector_changeover_monitor": CHANGEOVER_MONITOR_SQL,
+        "retire_old_readings": HOURLY_SUMMARIES_SQL,
         "level_change_points": LEVEL_CHANGE_SQL,
         "series_status_board": SERIES_STATUS_SQL,
         "lateness_tradeoff": LATENESS_TRADEOFF_SQL,

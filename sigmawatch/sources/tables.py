@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("metric_readings", "flag_readings", "series_catalog", "detector_profiles",
-          "raw_values", "shift_plans")
+          "raw_values", "shift_plans", "line_times", "incidents")
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -13,7 +13,7 @@ from collections import Counter
 from datetime import date, datetime, timezone
 
 TABLES = ("metric_readings", "flag_readings", "series_catalog", "detector_profiles",
-          "raw_values", "shift_plans")
+          "raw_values", "shift_plans", "line_times", "incidents")
 
 
 def duckdb_result(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

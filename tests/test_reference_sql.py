@@ -20,14 +20,16 @@ CORE = ["metric_ingest", "reading_quarantine", "flag_ingest", "raw_values_parse"
         "late_arrivals", "bounded_lateness", "sigma_monitor", "silent_series", "catalog_name_parts",
         "series_tags", "profile_validation",
         "series_profile_assignment", "reading_outages", "monitor_min_baseline",
-        "compact_latest_readings", "level_change_points", "series_status_board", "lateness_tradeoff"]
+        "compact_latest_readings", "level_change_points", "series_status_board", "lateness_tradeoff",
+        "incident_scorecard", "collector_changeover_monitor"]
 ODD = ["metric_ingest", "reading_quarantine", "flag_ingest", "raw_values_parse",
        "raw_values_quarantine", "sigma_monitor_series", "exact_window_stats",
        "sigma_monitor_by_profile", "shift_backtest", "alert_episodes", "corrected_readings",
        "duplicate_deliveries",
        "ingest_delay_summary", "late_arrivals", "bounded_lateness", "silent_series", "series_tags",
        "series_profile_assignment", "latest_readings_upsert", "reading_outages",
-       "compact_latest_readings", "level_change_points", "series_status_board", "lateness_tradeoff"]
+       "compact_latest_readings", "level_change_points", "series_status_board", "lateness_tradeoff",
+        "incident_scorecard", "collector_changeover_monitor"]
 
 
 def check(spark, name, data_dir):
