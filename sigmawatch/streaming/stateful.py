@@ -19,7 +19,7 @@ from sigmawatch.operators.windows import E
 from sigmawatch.plans.monitor import SCORED_COLUMNS, SigmaDetector
 from sigmawatch.sources.readings import valid_metric
 from sigmawatch.streaming.jobs import METRIC_SCHEMA, file_stream
-from sigmawatch.streaming.monitor import run_to_end
+from sigmawatch.streaming.monitor import record_dropped, run_to_end
 
 
 def stateful_monitor(readings: DataFrame, config: DetectorConfig, lateness_s: float) -> DataFrame:
@@ -56,9 +56,13 @@ def stateful_monitor(readings: DataFrame, config: DetectorConfig, lateness_s: fl
 
 
 def exact_monitor_stream(spark: SparkSession, source: str, work_dir: str, config: DetectorConfig, lateness_s: float) -> DataFrame:
-    """Append the final result of each closed window to a table as readings arrive in ``source``, and return the table."""
+    """Append the final result of each closed window to a table as readings arrive in ``source``, and return the table.
+
+    The table ``dropped`` beside it counts the readings that came too late."""
     scored = stateful_monitor(valid_metric(file_stream(spark, source, METRIC_SCHEMA)), config, lateness_s)
     out = f"{work_dir}/scored"
-    run_to_end(scored.writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{work_dir}/checkpoint")
-               .outputMode("append").trigger(availableNow=True).start())
+    query = (scored.writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{work_dir}/checkpoint")
+             .outputMode("append").trigger(availableNow=True).start())
+    run_to_end(query)
+    record_dropped(spark, query, f"{work_dir}/dropped")
     return spark.read.schema(scored.schema).parquet(out)

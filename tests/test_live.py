@@ -83,6 +83,14 @@ def test_moments_in_streaming_state_equal_batch_across_a_restart(spark, mode):
     assert table.exceptAll(want).count() == 0 and want.exceptAll(table).count() == 0
 
 
+def test_too_late_readings_are_counted(spark):
+    source, work, config = _folder(), _folder(), CONFIG.with_(sampling="all")
+    for n, rows in enumerate([[_row(1, 0)], [_row(2, 600)], [_row(3, 601)], [_row(4, 1), _row(5, 2)]]):
+        _arrive(spark, source, n, rows)
+    exact_monitor_stream(spark, source, work, config, 600)
+    assert sum(r.dropped for r in spark.read.parquet(f"{work}/dropped").collect()) == 2
+
+
 def test_draws_are_refused_in_streaming_state(spark):
     with pytest.raises(ValueError, match="draws"):
         stateful_monitor(spark.createDataFrame([], METRIC_SCHEMA), CONFIG, 60)
