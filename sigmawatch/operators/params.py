@@ -22,6 +22,7 @@ class Params:
     size: Column          # window length, microseconds
     slide: Column         # window step, microseconds
     ttl: Column           # history retention, microseconds
+    pane: Column          # greatest common divisor of size and slide, microseconds
     tick: Column          # ranking slice, microseconds; divides the pane
     ratio: Column
     seed: Column
@@ -38,17 +39,17 @@ class Params:
         # Microsecond settings are BIGINT whatever their size: a 10-minute
         # window would otherwise be an INT literal, and size + ttl overflows.
         return Params(size=_us(config.size_us), slide=_us(config.slide_us),
-                      ttl=_us(config.ttl_us), tick=_us(config.tick_us),
+                      ttl=_us(config.ttl_us), pane=_us(config.pane_us), tick=_us(config.tick_us),
                       ratio=F.lit(float(config.ratio)), seed=_us(int(config.seed)),
                       threshold=F.lit(float(config.threshold)), sampling=config.sampling,
                       digits=config.digits, longest_history=config.history_windows)
 
     @staticmethod
-    def from_columns(size_us: str, slide_us: str, ttl_us: str, tick_us: str, ratio: str,
+    def from_columns(size_us: str, slide_us: str, ttl_us: str, pane_us: str, tick_us: str, ratio: str,
                      seed: str, threshold: str, sampling: str, digits: int = 4) -> "Params":
-        names = [size_us, slide_us, ttl_us, tick_us, ratio, seed, threshold, sampling]
+        names = [size_us, slide_us, ttl_us, pane_us, tick_us, ratio, seed, threshold, sampling]
         return Params(size=F.col(size_us), slide=F.col(slide_us), ttl=F.col(ttl_us),
-                      tick=F.col(tick_us), ratio=F.col(ratio), seed=F.col(seed),
+                      pane=F.col(pane_us), tick=F.col(tick_us), ratio=F.col(ratio), seed=F.col(seed),
                       threshold=F.col(threshold), sampling=F.col(sampling), digits=digits,
                       carry=names)
 

@@ -8,12 +8,12 @@ window separately would sort every row twice (each row lies in two windows)
 and put a dense window in one task, so rows are ranked once within *ticks*
 (time slices that tile every window: the pane, gcd(size, slide), or a finer
 divisor).  A window's rank of a row is then the number of rows in the
-window's earlier ticks -- a prefix sum over a small table of tick counts --
-plus the row's rank within its tick.  The drawn positions are located in
-tick space (the tick and the rank within it) and matched to the ranked rows
-with an equi-join on (series, tick, rank in tick), so every row is shuffled
-once however many windows contain it, and one window spreads over many
-tasks.
+window's earlier panes, plus the rows in earlier ticks of its own pane, plus
+the row's rank within its tick.  The running counts of ticks belong to the
+pane, so all windows share them; only the few pane totals are repeated per
+window.  The drawn positions are located in panes and then in ticks, and matched
+to the ranked rows with an equi-join on (series, tick, rank in tick), so every row
+is shuffled once however many windows contain it, and one window spreads over many tasks.
 
 Draws are generated in blocks of at most ``Params.block`` per row, so a very
 large window's draws are produced by many tasks rather than one.
@@ -34,6 +34,7 @@ from sigmawatch.operators.windows import E, T, draw_quota, window_ends
 
 ID = "_id"
 TICK = "_tick"
+PANE = "_pane"
 RANK_IN_TICK = "_r"
 RANK = "_rank"
 
@@ -65,18 +66,30 @@ def rank_in_ticks(rows: DataFrame, group: list[str], p: Params,
 
 
 def tick_offsets(ranked: DataFrame, group: list[str], p: Params) -> DataFrame:
-    """For every non-empty tick and window containing it, the number of the
-    window's rows in earlier ticks (``_off``) and the tick's count (``_c``)."""
+    """For every non-empty tick its pane, the number of the pane's rows in
+    earlier ticks (``_off``) and the tick's count (``_c``)."""
     counts = ranked.groupBy(*group, TICK).agg(F.count(F.lit(1)).alias("_c"))
-    per_window = counts.withColumn(E, F.explode(window_ends(F.col(TICK) * p.tick, p)))
-    before = (Window.partitionBy(*group, E).orderBy(TICK)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    return per_window.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+    placed = counts.withColumn(PANE, floor_div(F.col(TICK) * p.tick, p.pane))
+    return placed.withColumn("_off", _before("_c", [*group, PANE], TICK))
 
 
-def window_sizes(offsets: DataFrame, group: list[str]) -> DataFrame:
+def _before(count: str, within: list[str], order: str) -> Column:
+    """The sum of ``count`` over the earlier rows ``within`` the same keys."""
+    earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(count).over(earlier), F.lit(0))
+
+
+def pane_offsets(ticks: DataFrame, group: list[str], p: Params) -> DataFrame:
+    """For every non-empty pane and window containing it, the number of the
+    window's rows in earlier panes (``_first``) and the pane's count (``_rows``)."""
+    panes = ticks.groupBy(*group, PANE).agg(F.sum("_c").alias("_rows"))
+    per_window = panes.withColumn(E, F.explode(window_ends(F.col(PANE) * p.pane, p)))
+    return per_window.withColumn("_first", _before("_rows", [*group, E], PANE))
+
+
+def window_sizes(panes: DataFrame, group: list[str]) -> DataFrame:
     """Row count ``_n`` of every non-empty window."""
-    return offsets.groupBy(*group, E).agg(F.sum("_c").alias("_n"))
+    return panes.groupBy(*group, E).agg(F.sum("_rows").alias("_n"))
 
 
 def draw_positions(windows: DataFrame, group: list[str], keys: list[str], p: Params) -> DataFrame:
@@ -93,27 +106,34 @@ def draw_positions(windows: DataFrame, group: list[str], keys: list[str], p: Par
     return draws.select(*group, E, pos.alias(RANK)).dropDuplicates([*group, E, RANK])
 
 
-def positions_in_ticks(positions: DataFrame, offsets: DataFrame, group: list[str],
+def positions_in_panes(positions: DataFrame, panes: DataFrame, group: list[str]) -> DataFrame:
+    """Each drawn position of a window as (pane, rank within the pane)."""
+    inside = (F.col(RANK) >= F.col("_first")) & (F.col(RANK) < F.col("_first") + F.col("_rows"))
+    return (positions.join(panes, [*group, E]).where(inside)
+            .select(*group, E, PANE, (F.col(RANK) - F.col("_first")).alias(RANK)))
+
+
+def positions_in_ticks(positions: DataFrame, ticks: DataFrame, group: list[str],
                        p: Params) -> DataFrame:
-    """Each drawn position of a window as (tick, rank within the tick).
+    """Each drawn position of a pane as (tick, rank within the tick).
 
-    Window rank r lies in the window's last tick whose offset is <= r.  Tick
+    Pane rank r lies in the pane's last tick whose offset is <= r.  Tick
     starts and positions are merged in rank order, and each position takes
     the tick of the last start before it.  The merge runs within blocks of
-    ``p.block`` ranks of one window (a tick start is repeated in every block
-    its ranks reach), so a dense window's draws spread over many tasks and
+    ``p.block`` ranks of one pane (a tick start is repeated in every block
+    its ranks reach), so a dense pane's draws spread over many tasks and
     no task holds more than one block of positions.
     """
     blk = F.lit(p.block)
     first_b = floor_div(F.col("_off"), blk)
     last_b = floor_div(F.col("_off") + F.col("_c") - 1, blk)
     none = F.lit(None).cast("bigint")
-    starts = (offsets.withColumn("_rb", F.explode(F.sequence(first_b, last_b)))
-              .select(*group, E, "_rb", F.greatest(F.col("_off"), F.col("_rb") * blk).alias(RANK),
+    starts = (ticks.withColumn("_rb", F.explode(F.sequence(first_b, last_b)))
+              .select(*group, none.alias(E), PANE, "_rb", F.greatest(F.col("_off"), F.col("_rb") * blk).alias(RANK),
                       F.lit(0).alias("_kind"), F.col(TICK), F.col("_off")))
-    draws = positions.select(*group, E, floor_div(F.col(RANK), blk).alias("_rb"), RANK,
+    draws = positions.select(*group, E, PANE, floor_div(F.col(RANK), blk).alias("_rb"), RANK,
                              F.lit(1).alias("_kind"), none.alias(TICK), none.alias("_off"))
-    upto = (Window.partitionBy(*group, E, "_rb").orderBy(RANK, "_kind")
+    upto = (Window.partitionBy(*group, PANE, "_rb").orderBy(RANK, "_kind")
             .rowsBetween(Window.unboundedPreceding, 0))
     located = (starts.unionByName(draws)
                .withColumn("_in_tick", F.last(TICK, ignorenulls=True).over(upto))
@@ -123,15 +143,13 @@ def positions_in_ticks(positions: DataFrame, offsets: DataFrame, group: list[str
                           (F.col(RANK) - F.col("_in_off")).alias(RANK_IN_TICK), E)
 
 
-def drawn_rows(ranked: DataFrame, offsets: DataFrame, positions: DataFrame,
-               group: list[str], p: Params) -> DataFrame:
+def drawn_rows(ranked: DataFrame, located: DataFrame, group: list[str]) -> DataFrame:
     """The rows of every window's sample, with the window end ``_e``.
 
-    The drawn positions are first located in tick space, so the ranked rows
+    The drawn positions are located in tick space first, so the ranked rows
     are matched once, by (series, tick, rank in tick), rather than once per
     window containing them.  A row drawn by two windows appears once for
     each."""
-    located = positions_in_ticks(positions, offsets, group, p)
     return ranked.join(located, [*group, TICK, RANK_IN_TICK])
 
 

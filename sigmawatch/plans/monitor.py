@@ -75,18 +75,20 @@ class SigmaDetector:
 
     def _draws_parts(self, rows: DataFrame):
         ranked = sampling.rank_in_ticks(rows, self.group, self.p, self.drop_copies)
-        offsets = sampling.tick_offsets(ranked, self.group, self.p)
-        windows = sampling.window_sizes(offsets, self.group)
+        ticks = sampling.tick_offsets(ranked, self.group, self.p)
+        panes = sampling.pane_offsets(ticks, self.group, self.p)
+        windows = sampling.window_sizes(panes, self.group)
         positions = sampling.draw_positions(windows, self.group, self.keys, self.p)
-        return ranked, offsets, windows, positions
+        located = sampling.positions_in_ticks(sampling.positions_in_panes(positions, panes, self.group), ticks, self.group, self.p)
+        return ranked, windows, located
 
     def _drawn(self, rows: DataFrame) -> DataFrame:
-        ranked, offsets, _, positions = self._draws_parts(rows)
-        return sampling.drawn_rows(ranked, offsets, positions, self.group, self.p)
+        ranked, _, located = self._draws_parts(rows)
+        return sampling.drawn_rows(ranked, located, self.group)
 
     def _local_draws(self, rows: DataFrame) -> DataFrame:
-        ranked, offsets, windows, positions = self._draws_parts(rows)
-        sample = sampling.drawn_rows(ranked, offsets, positions, self.group, self.p)
+        ranked, windows, located = self._draws_parts(rows)
+        sample = sampling.drawn_rows(ranked, located, self.group)
         moments = stats.sample_moments(sample, self.group)
         return (windows.withColumnRenamed("_n", "n_events")
                 .join(moments, [*self.group, E], "left"))

@@ -74,8 +74,8 @@ def detector_parameters(profiles: DataFrame) -> DataFrame:
         F.col("hash_seed").cast("bigint").alias("_p_seed"),
         F.col("threshold").cast("double").alias("_p_thr"),
         F.col("sampling").alias("_p_mode"))
-    pane = gcd_column(F.col("_p_size"), F.col("_p_slide"))
-    return prof.withColumn("_p_tick", pane_tick_column(pane, TICKS_PER_PANE))
+    prof = prof.withColumn("_p_pane", gcd_column(F.col("_p_size"), F.col("_p_slide")))
+    return prof.withColumn("_p_tick", pane_tick_column(F.col("_p_pane"), TICKS_PER_PANE))
 
 
 def series_settings(catalog: DataFrame, profiles: DataFrame, kind: str = "gauge") -> DataFrame:
