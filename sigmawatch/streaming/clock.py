@@ -69,10 +69,14 @@ class ClockMonitor:
         idle = 0 if None in (beat, before["beat"]) else int((beat - before["beat"]) * self.speed)
         times = [arrived] if before["clock"] is None else [before["clock"], arrived or before["clock"] + idle]
         clock = max((t for t in times if t is not None), default=None)
+        due = clock is not None and self._passed_an_end(before["clock"], clock)
+        if arrived is None and not due:
+            fresh.unpersist()
+            return  # the next batch counts from the same commit on
         if arrived is not None:
             self.tables.merge("missed", self._windows(fresh).where(~self._in_time()).select(
                 "reading_id", "series_id", to_ts(F.col(E)).alias(WINDOW_END), "ts", "ingest_ts"))
-        if clock is not None:
+        if due:
             self._judge(before["clock"], clock, batch_id)
         self.tables.commit(batch_id, {"clock": clock, "beat": beat or before["beat"]})
         fresh.unpersist()
@@ -84,13 +88,16 @@ class ClockMonitor:
         """Whether a reading arrived before its window was due."""
         return F.unix_micros("ingest_ts") < F.col(E) + self.wait
 
+    def _passed_an_end(self, before: int | None, clock: int) -> bool:
+        """Whether any window can have become due since the clock stood at ``before``."""
+        ends = lambda t: (t - self.wait - self.config.size_us) // self.config.slide_us
+        return before is None or ends(before) < ends(clock)
+
     def _judge(self, before: int | None, clock: int, batch_id: int) -> None:
         """Judge the windows that became due since the clock stood at ``before``."""
         last = clock - self.wait
         # Before the first reading no window was due; all stored ones up to now are.
         first = None if before is None else before - self.wait
-        if first is not None and first // self.config.slide_us == last // self.config.slide_us:
-            return
         day = lambda us: us // DAY_US
         stored = self.store.read(None if first is None else [*range(day(first - self.config.size_us), day(last) + 1)], upto=batch_id)
         due = (F.col(E) <= last) if first is None else (F.col(E) > first) & (F.col(E) <= last)
