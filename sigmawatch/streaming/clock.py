@@ -23,7 +23,7 @@ from sigmawatch.operators.windows import E, to_ts, window_ends
 from sigmawatch.plans.incremental import MOMENTS, RESULTS, WINDOW_END, KeptMonitor, rescored
 from sigmawatch.plans.monitor import SCORED_COLUMNS, SigmaDetector
 from sigmawatch.sources.readings import valid_metric
-from sigmawatch.streaming.jobs import METRIC_SCHEMA, file_stream
+from sigmawatch.streaming.jobs import BACKLOG_BYTES, METRIC_SCHEMA, file_stream
 from sigmawatch.streaming.monitor import CLEAN_SCHEMA, start_stream
 from sigmawatch.streaming.store import BatchStore
 
@@ -39,13 +39,14 @@ class ClockMonitor:
 
     ``wait_s`` is how long after its end a window is judged.  While no readings arrive the clock runs on
     by ``speed`` seconds a second: 1 in operation, more to replay old data.  ``work_dir`` holds the
-    checkpoint and the tables; a new monitor with the same folder resumes the old one.
+    checkpoint and the tables; a new monitor with the same folder resumes the old one.  Files that wait are
+    taken together, up to ``backlog_bytes``.
     """
 
     def __init__(self, spark: SparkSession, source: str, work_dir: str, config: DetectorConfig = HOURLY,
-                 wait_s: float = 300, speed: float = 1):
+                 wait_s: float = 300, speed: float = 1, backlog_bytes: int = BACKLOG_BYTES):
         self.spark, self.source, self.speed, self.wait = spark, source, speed, int(wait_s * 1_000_000)
-        self.checkpoint, self.config = f"{work_dir}/checkpoint", config
+        self.checkpoint, self.config, self.backlog_bytes = f"{work_dir}/checkpoint", config, backlog_bytes
         self.det = SigmaDetector(config)
         self.apart = SigmaDetector(config, extra_keys=[FOR])
         error = lambda results: results.where("is_alert").select("series_id", WINDOW_END, reports.alert_line().alias("line"))
@@ -57,7 +58,7 @@ class ClockMonitor:
     def start(self) -> StreamingQuery:
         """Start or resume, and return the running query; its ``stop()`` ends the run."""
         beats = self.spark.readStream.format("rate").option("rowsPerSecond", 1).load().select(F.col("timestamp").alias("beat"))
-        readings = file_stream(self.spark, self.source, METRIC_SCHEMA)
+        readings = file_stream(self.spark, self.source, METRIC_SCHEMA, backlog_bytes=self.backlog_bytes)
         return start_stream(readings.unionByName(beats, allowMissingColumns=True), self._process, self.checkpoint, {"processingTime": "1 second"})
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:

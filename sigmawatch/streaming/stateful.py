@@ -59,7 +59,7 @@ def exact_monitor_stream(spark: SparkSession, source: str, work_dir: str, config
     """Append the final result of each closed window to a table as readings arrive in ``source``, and return the table.
 
     The table ``dropped`` beside it counts the readings that came too late."""
-    scored = stateful_monitor(valid_metric(file_stream(spark, source, METRIC_SCHEMA)), config, lateness_s)
+    scored = stateful_monitor(valid_metric(file_stream(spark, source, METRIC_SCHEMA, one_by_one=True)), config, lateness_s)
     out = f"{work_dir}/scored"
     query = (scored.writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{work_dir}/checkpoint")
              .outputMode("append").trigger(availableNow=True).start())

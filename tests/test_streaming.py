@@ -7,7 +7,8 @@ from datetime import datetime, timedelta, timezone
 from sigmawatch.config import DetectorConfig
 from sigmawatch.plans.monitor import SCORED_COLUMNS, SigmaDetector
 from sigmawatch.sources.readings import clean_metric
-from sigmawatch.streaming.jobs import METRIC_SCHEMA, metric_ingest_stream, sigma_monitor_stream
+from sigmawatch.streaming.jobs import METRIC_SCHEMA, file_stream, metric_ingest_stream, sigma_monitor_stream
+from sigmawatch.streaming.monitor import run_to_end, start_stream
 
 T0 = datetime(2026, 2, 2, tzinfo=timezone.utc)
 CFG = DetectorConfig(size_s=600, slide_s=300, ttl_s=1800, ratio=0.3)
@@ -69,3 +70,14 @@ def test_ingest_loses_no_reading_however_late(spark):
         clean, rejects = metric_ingest_stream(spark, src, work)
     assert sorted(r.reading_id for r in clean.collect()) == [1, 2, 4, 5, 7]
     assert sorted(r.reading_id for r in rejects.collect()) == [0, 3, 6]
+
+
+def test_waiting_files_are_taken_together(spark):
+    source = tempfile.mkdtemp(prefix="run-")
+    for i in range(5):
+        spark.createDataFrame([(i, 1, T0, 1.0, T0, "agent-a")], METRIC_SCHEMA).coalesce(1).write.parquet(f"{source}/slice={i}")
+    for options, want in [({}, [5]), ({"backlog_bytes": 1}, [1] * 5), ({"one_by_one": True}, [1] * 5)]:
+        sizes = []
+        stream = file_stream(spark, source, METRIC_SCHEMA, **options)
+        run_to_end(start_stream(stream, lambda batch, _, sizes=sizes: sizes.append(batch.count()), tempfile.mkdtemp(prefix="run-")))
+        assert sizes == want
