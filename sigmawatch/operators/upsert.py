@@ -45,9 +45,10 @@ def day_of(time: str):
 
 
 def latest_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """The row with the largest ``order`` columns for each key."""
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), F.struct(*order)).alias("_row"))
-    return latest.select("_row.*")
+    """The row with the largest ``order`` columns for each key.  Every column is shuffled once."""
+    kept = [*order, *[c for c in rows.columns if c not in (*keys, *order)]]
+    latest = rows.groupBy(*keys).agg(F.max(F.struct(*kept)).alias("_row"))
+    return latest.select(*[c if c in keys else F.col("_row")[c].alias(c) for c in rows.columns])
 
 
 class DayTables:
@@ -103,7 +104,9 @@ class DayTables:
         if days:
             old = self.read(name, days, merged=True).withColumn(DAY, day_of(table.time))
             both = old.withColumn("_new", F.lit(False)).unionByName(rows.withColumn("_new", F.lit(True)))
-            self._write(name, latest_per_key(both, list(table.keys), [*table.order, "_new"]).drop("_new"), days)
+            # In order of day and key, rows of a key meet and few tasks write to each day, so this is the only shuffle.
+            dealt = both.repartitionByRange(DAY, *table.keys)
+            self._write(name, latest_per_key(dealt, [DAY, *table.keys], [*table.order, "_new"]).drop("_new"), days)
         rows.unpersist()
 
     def replace(self, name: str, rows: DataFrame, days: list[int]) -> None:
@@ -111,7 +114,7 @@ class DayTables:
         rows = rows.select(*self.tables[name].schema.names).withColumn(DAY, day_of(self.tables[name].time)).persist()
         filled = [r[0] for r in rows.select(DAY).distinct().collect()]
         if filled:
-            self._write(name, rows, filled)
+            self._write(name, rows.hint("rebalance", DAY), filled)
         self._pending[name] |= {str(d): None for d in days if d not in filled}
         rows.unpersist()
 
@@ -119,7 +122,7 @@ class DayTables:
         current = self._commit()["days"].get(name, {})
         versions = {d: 1 - current.get(str(d), 1) for d in days}
         version = F.create_map(*[F.lit(int(x)).cast("bigint") for pair in versions.items() for x in pair])[F.col(DAY)]
-        (rows.withColumn(VERSION, version).hint("rebalance", DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.withColumn(VERSION, version).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(DAY, VERSION).parquet(f"{self.path}/{name}"))
         self._pending[name] |= {str(d): v for d, v in versions.items()}
 

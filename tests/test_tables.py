@@ -4,6 +4,7 @@ import os
 import uuid
 from datetime import datetime, timedelta
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -93,3 +94,10 @@ def test_latest_reading_wins_whatever_the_batching(spark):
         t.commit(b)
     assert sorted(map(tuple, t.read("latest").select(*[c.split()[0] for c in schema.split(", ")]).collect())) == whole
     assert [r for r in whole if r[0] == 1][0][2] == 2.0
+
+
+def test_a_merge_shuffles_rows_once(spark, monkeypatch, capsys):
+    tables = DayTables(spark, _path(spark, "merge"), {"t": TABLE})
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: writer._df.explain())
+    tables.merge("t", _rows(spark, [(1, 1), (12, 1)]))
+    assert capsys.readouterr().out.count("Exchange ") == 1
