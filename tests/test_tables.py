@@ -8,9 +8,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sigmawatch import session
 from sigmawatch.operators.upsert import DayTables, KeyedTable
 from sigmawatch.plans.incremental import LATEST, latest_readings
 from sigmawatch.session import shared_dir
+from sigmawatch.sources.tables import read_table
 from sigmawatch.streaming.store import BatchStore
 
 T0 = datetime(2026, 2, 2)
@@ -101,3 +103,18 @@ def test_a_merge_shuffles_rows_once(spark, monkeypatch, capsys):
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: writer._df.explain())
     tables.merge("t", _rows(spark, [(1, 1), (12, 1)]))
     assert capsys.readouterr().out.count("Exchange ") == 1
+
+
+def test_larger_tables_are_shuffled_over_more_tasks(spark, monkeypatch):
+    folder = _path(spark, "sized")
+    _rows(spark, [(k, k) for k in range(1000)]).coalesce(1).write.parquet(f"{folder}/made_up.parquet")
+    size, before = _size(f"{folder}/made_up.parquet"), session.shuffle_tasks(spark)
+    try:
+        monkeypatch.setattr(session, "TASK_BYTES", size // (8 * before))
+        read_table(spark, folder, "made_up")
+        assert session.shuffle_tasks(spark) >= 4 * before
+        monkeypatch.setattr(session, "TASK_BYTES", size)
+        read_table(spark, folder, "made_up")
+        assert session.shuffle_tasks(spark) >= 4 * before
+    finally:
+        spark.conf.unset(session.SHUFFLE_TASKS)
