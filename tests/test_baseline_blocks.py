@@ -42,3 +42,17 @@ def test_copies_grow_with_the_logarithm_of_the_history(spark):
     blocks = window.select(covering.alias("blocks")).first().blocks
     assert len(blocks) <= 28
     assert sorted(k for b in blocks for k in range(b.block << b.level, (b.block + 1) << b.level)) == [*range(20000 - 17279, 20000)]
+
+
+def test_windows_are_hardly_copied_for_their_baselines(spark):
+    p = Params.of(DetectorConfig(size_s=10, slide_s=5, ttl_s=30))
+    local = _local(spark, [5_000_000 * i for i in range(3 * stats.STRETCH)])
+    assert stats._in_stretches(local, ["series_id"], p).count() <= 1.02 * local.count()
+
+
+def test_baselines_reach_across_stretches(spark):
+    p = Params.of(DetectorConfig(size_s=10, slide_s=5, ttl_s=30))
+    ends = [5_000_000 * i for i in range(-stats.STRETCH - 3, stats.STRETCH + 4)]
+    local = _local(spark, ends)
+    found = {r["_e"]: r.global_n for r in stats.window_and_baseline(local, ["series_id"], p).where("series_id = 2").collect()}
+    assert found == {e: 3 * min(i, 5) for i, e in enumerate(ends)}
