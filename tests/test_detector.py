@@ -226,3 +226,9 @@ def test_a_series_is_spread_again_after_a_join_on_it(spark, mode):
         assert "REPARTITION_BY_COL" in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_drawing_samples_reads_the_metric_twice(spark, tmp_path):
+    metric(spark, level_shift_rows()).write.parquet(f"{tmp_path}/metric")
+    scored = SigmaDetector(DetectorConfig(), keys=(), id_col="event_id").run(spark.read.parquet(f"{tmp_path}/metric"))
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2
