@@ -118,3 +118,15 @@ def test_larger_tables_are_shuffled_over_more_tasks(spark, monkeypatch):
         assert session.shuffle_tasks(spark) >= 4 * before
     finally:
         spark.conf.unset(session.SHUFFLE_TASKS)
+
+
+def test_partitions_are_joined_up_to_a_bound(spark):
+    folder, before = _path(spark, "joined"), spark.conf.get(session.JOINED)
+    _rows(spark, [(1, 1)]).write.parquet(f"{folder}/made_up.parquet")
+    try:
+        for given, kept in [("64MB", str(session.JOINED_BYTES)), ("1MB", "1MB")]:
+            spark.conf.set(session.JOINED, given)
+            read_table(spark, folder, "made_up")
+            assert spark.conf.get(session.JOINED) == kept
+    finally:
+        spark.conf.set(session.JOINED, before)
